@@ -53,7 +53,7 @@ def pattern_to_regex(pattern: str) -> str:
 
 def glob_regex(pattern: Column) -> Column:
     """Column form of :func:`glob_to_regex` for patterns stored in a table."""
-    escaped = F.regexp_replace(pattern, r"([.+(){}\[\]^$|\\])", r"\\\\$1")
+    escaped = F.regexp_replace(pattern, r"([.+(){}\[\]^$|\\])", r"\\$1")
     out = F.regexp_replace(escaped, r"\?", "[^/]")
     out = F.regexp_replace(out, r"\*\*/", "\u0001")
     out = F.regexp_replace(out, r"\*\*", "\u0002")

@@ -49,3 +49,25 @@ def readable_duration(seconds: Column) -> Column:
                             F.pmod(F.floor(t / 60), F.lit(60)).cast("int"), F.pmod(t, F.lit(60)).cast("int"))
     long = F.concat(F.when(t >= 86400, F.concat(days.cast("string"), F.lit("d "))).otherwise(F.lit("")), clock)
     return F.when(seconds <= 60, F.concat(short, F.lit("s"))).otherwise(long)
+
+
+def readable_duration_micros(micros: Column) -> Column:
+    """:func:`readable_duration` of a whole number of microseconds, rounded exactly.
+
+    Up to 60 seconds: seconds rounded to three decimals, halves away from
+    zero, with at least one decimal ('2.5s', '3.0s'). Longer: whole seconds
+    as '[Nd ]HHh MMm SSs'.
+    """
+    sign = F.when(micros < 0, F.lit(-1)).otherwise(F.lit(1))
+    millis = sign * F.floor((F.abs(micros) + 500) / 1000).cast("bigint")
+    text = (millis.cast("decimal(38,0)") / F.lit(1000).cast("decimal(38,0)")).cast("decimal(38,3)").cast("string")
+    short = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
+    t = F.floor(micros / 1_000_000).cast("bigint")
+    clock = F.format_string(
+        "%02dh %02dm %02ds",
+        F.pmod(F.floor(t / 3600), F.lit(24)).cast("int"),
+        F.pmod(F.floor(t / 60), F.lit(60)).cast("int"),
+        F.pmod(t, F.lit(60)).cast("int"),
+    )
+    days = F.when(t >= 86400, F.concat(F.floor(t / 86400).cast("bigint").cast("string"), F.lit("d "))).otherwise("")
+    return F.when(micros <= 60_000_000, F.concat(short, F.lit("s"))).otherwise(F.concat(days, clock))

@@ -11,13 +11,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadframe.operators import joins, profile, quads as q, scope, void
+from quadframe.operators import joins, loads, profile, quads as q, scope, void
+from quadframe.sources import ntriples
 from quadframe.tables import read_table
 
 # Reference time of scheduled runs: statistics dates, freshness checks.
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
 DEFAULT_ENDPOINT = "primary"
 VOID_NS = void.DEFAULT_NS
+# Directory under which each dataset has its own folder.
+DATASETS_ROOT = "/data/datasets"
+# Dataset from which an endpoint-wide fetch resumes in scheduled runs.
+RESUME_FROM = "muke2"
 DEFAULT_PREDICATES = ("http://www.w3.org/1999/02/22-rdf-syntax-ns#type", "http://vocab.example.org/core#inScheme")
 
 
@@ -146,3 +151,60 @@ def void_node_ids(spark, root):
 
 def void_description(spark, root):
     return void.void_description(profile.graph_profile(_quads(spark, root)), AS_OF, VOID_NS)
+
+
+# Parsing N-Triples lines
+
+def parse_ntriples(spark, root):
+    return ntriples.parse_ntriples(read_table(spark, root, "nt_lines"))
+
+
+def ntriples_errors(spark, root):
+    return ntriples.ntriples_errors(read_table(spark, root, "nt_lines"))
+
+
+# Load planning
+
+def assign_graphs(spark, root):
+    return loads.assign_file_graphs(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+
+
+def unmatched_patterns(spark, root):
+    return loads.unmatched_patterns(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+
+
+def load_manifest(spark, root):
+    return loads.load_manifest(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+
+
+def load_dry_run(spark, root):
+    return loads.load_dry_run(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+
+
+def pending_datasets(spark, root):
+    return loads.pending_datasets(read_table(spark, root, "endpoint_datasets"),
+                                  read_table(spark, root, "load_manifests"), DEFAULT_ENDPOINT)
+
+
+def load_errors(spark, root):
+    return loads.load_errors(read_table(spark, root, "load_log"))
+
+
+def retry_failed_loads(spark, root):
+    return loads.retry_failed_loads(read_table(spark, root, "load_log"))
+
+
+def load_durations(spark, root):
+    return loads.load_durations(read_table(spark, root, "load_log"))
+
+
+def graph_map_resolve(spark, root):
+    return loads.graph_map_resolve(read_table(spark, root, "graph_map"), DATASETS_ROOT)
+
+
+def setup_reuse_plan(spark, root):
+    return loads.setup_reuse_plan(read_table(spark, root, "load_manifests"))
+
+
+def resume_fetch(spark, root):
+    return loads.resume_fetch(read_table(spark, root, "endpoint_datasets"), DEFAULT_ENDPOINT, RESUME_FROM)
