@@ -11,14 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadframe.operators import joins, loads, profile, quads as q, scope, void
-from quadframe.sources import ntriples
+from quadframe.operators import inventory, joins, loads, profile, quads as q, scope, versions, void
+from quadframe.sources import listings, ntriples
 from quadframe.tables import read_table
 
 # Reference time of scheduled runs: statistics dates, freshness checks.
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
 DEFAULT_ENDPOINT = "primary"
 VOID_NS = void.DEFAULT_NS
+# Dated versions kept per dataset group.
+RETAIN_VERSIONS = 5
 # Directory under which each dataset has its own folder.
 DATASETS_ROOT = "/data/datasets"
 # Dataset from which an endpoint-wide fetch resumes in scheduled runs.
@@ -208,3 +210,104 @@ def setup_reuse_plan(spark, root):
 
 def resume_fetch(spark, root):
     return loads.resume_fetch(read_table(spark, root, "endpoint_datasets"), DEFAULT_ENDPOINT, RESUME_FROM)
+
+
+# Inventory of mirrored versions
+
+def path_parts(spark, root):
+    return inventory.path_parts_table(read_table(spark, root, "dataset_files"))
+
+
+def pending_conversions(spark, root):
+    return inventory.pending_conversions(read_table(spark, root, "dataset_files"))
+
+
+def match_entries(spark, root):
+    return inventory.match_entries(read_table(spark, root, "dataset_files"), "*.nt.gz")
+
+
+def filter_paths(spark, root):
+    return inventory.filter_paths(read_table(spark, root, "fetch_locations"), read_table(spark, root, "dataset_files"))
+
+
+def refresh_due(spark, root):
+    return inventory.refresh_due(read_table(spark, root, "dataset_versions"), AS_OF)
+
+
+def validate_locations(spark, root):
+    return inventory.validate_locations(read_table(spark, root, "fetch_locations"))
+
+
+def interpolate_locations(spark, root):
+    return inventory.interpolate_locations(read_table(spark, root, "fetch_locations"))
+
+
+def sync_plan(spark, root):
+    return inventory.sync_plan(read_table(spark, root, "dataset_files"), read_table(spark, root, "dataset_versions"))
+
+
+def identical_versions(spark, root):
+    return inventory.identical_versions(read_table(spark, root, "dataset_files"))
+
+
+def status_rollup(spark, root):
+    return inventory.status_rollup(read_table(spark, root, "step_results"))
+
+
+def storage_usage(spark, root):
+    return inventory.storage_usage(read_table(spark, root, "dataset_files"))
+
+
+def promotion_decision(spark, root):
+    return inventory.promotion_decision(read_table(spark, root, "dataset_versions"),
+                                        read_table(spark, root, "dataset_files"), read_table(spark, root, "step_results"))
+
+
+def fetch_report(spark, root):
+    return inventory.fetch_report(read_table(spark, root, "step_results"), read_table(spark, root, "dataset_files"))
+
+
+# Versions and remote listings
+
+def index_entries(spark, root):
+    return listings.index_entries(read_table(spark, root, "remote_listings"))
+
+
+def listing_entries(spark, root):
+    return listings.listing_entries(read_table(spark, root, "remote_listings"))
+
+
+def resolve_version_alphabetical(spark, root):
+    return versions.resolve_listing_versions(read_table(spark, root, "remote_listings"), r"^(\d{8})$",
+                                             versions.ALPHABETICAL)
+
+
+def resolve_version_numerical(spark, root):
+    return versions.resolve_listing_versions(read_table(spark, root, "remote_listings"), r"^(\d{1,4})$",
+                                             versions.NUMERICAL)
+
+
+def resolve_version_datetime(spark, root):
+    return versions.resolve_listing_versions(read_table(spark, root, "remote_listings"), r"^(\d{4}-?\d{2}-?\d{2})",
+                                             versions.DATETIME, entry_type=None)
+
+
+def resolve_version_dotted(spark, root):
+    return versions.resolve_listing_versions(read_table(spark, root, "remote_listings"),
+                                             r"^v?(\d+(?:\.\d+)+(?:-[0-9A-Za-z]+)?)$", versions.DOTTED)
+
+
+def capture_versions(spark, root):
+    return versions.capture_versions(read_table(spark, root, "dataset_versions"))
+
+
+def list_versions(spark, root):
+    return versions.list_versions(read_table(spark, root, "dataset_versions"))
+
+
+def newest_pending_version(spark, root):
+    return versions.newest_pending_version(read_table(spark, root, "dataset_versions"))
+
+
+def retention_plan(spark, root):
+    return versions.retention_plan(read_table(spark, root, "dataset_versions"), RETAIN_VERSIONS)
