@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadframe.operators import inventory, joins, loads, profile, quads as q, scope, versions, void
+from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
+from quadframe.plans import export, loading
+from quadframe.session import work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.tables import read_table
 
@@ -311,3 +313,22 @@ def newest_pending_version(spark, root):
 
 def retention_plan(spark, root):
     return versions.retention_plan(read_table(spark, root, "dataset_versions"), RETAIN_VERSIONS)
+
+
+# Releases, serialisation and files straight to profiles
+
+def statistics_diff(spark, root):
+    return releases.statistics_diff(read_table(spark, root, "release_stats"))
+
+
+def ntriples_serialize(spark, root):
+    return export.ntriples_serialize(_quads(spark, root))
+
+
+def export_ntriples(spark, root):
+    return export.export_ntriples(_quads(spark, root), work_dir(spark, "export_ntriples"))
+
+
+def profile_ntriples_files(spark, root):
+    quads = loading.loaded_quads(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+    return profile.class_relation_counts(quads)
