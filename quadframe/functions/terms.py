@@ -24,11 +24,12 @@ def _decode_escape(e: Column) -> Column:
 
 
 def interleave(pieces: Column, fills: Column) -> Column:
-    """pieces[0] + fills[0] + pieces[1] + fills[1] + ... in one linear pass."""
-    return F.array_join(
-        F.transform(pieces, lambda x, i: F.concat(x, F.coalesce(F.try_element_at(fills, i + 1), F.lit("")))),
-        "",
-    )
+    """pieces[0] + fills[0] + pieces[1] + fills[1] + ... in one linear pass.
+
+    ``zip_with`` evaluates each array once and pads the shorter with nulls,
+    so the cost stays linear in the number of pieces.
+    """
+    return F.array_join(F.zip_with(pieces, fills, lambda x, y: F.concat(x, F.coalesce(y, F.lit("")))), "")
 
 
 def unescape(text: Column) -> Column:
