@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
-from quadframe.plans import export, loading
-from quadframe.session import work_dir
+from quadframe.plans import export, loading, statistics_run
+from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.tables import read_table
 
@@ -332,3 +332,13 @@ def export_ntriples(spark, root):
 def profile_ntriples_files(spark, root):
     quads = loading.loaded_quads(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
     return profile.class_relation_counts(quads)
+
+
+# Endpoint runs that write their results
+
+def profile_endpoint(spark, root):
+    dest = run_dir(spark, "profile_endpoint", root, DEFAULT_ENDPOINT, AS_OF.isoformat())
+    return statistics_run.profile_endpoint(
+        _quads(spark, root), read_table(spark, root, "graph_map"), read_table(spark, root, "endpoint_datasets"),
+        dest, AS_OF, DEFAULT_ENDPOINT, VOID_NS,
+    )

@@ -193,14 +193,15 @@ def relation_keys(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
     return rel.select("g", F.col("subject").alias("sclass"), F.col("predicate").alias("pred")).distinct()
 
 
-def graph_profile(quads: DataFrame) -> DataFrame:
+def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame | None = None) -> DataFrame:
     """One nested record per graph that has a relation.
 
     Totals cover the whole graph; ``classes`` and ``properties`` are the
     relation subject classes and predicates, with their whole-graph counts.
+    ``rel`` may be the already computed (for example, stored) ``relations``.
     """
-    dq = unique_quads(quads)
-    rel = relations(quads, dq)
+    dq = unique_quads(quads) if dq is None else dq
+    rel = relations(quads, dq) if rel is None else rel
     rel_struct = F.struct("subject", "predicate", "object", "dtype", "total")
     per_graph = rel.groupBy("g").agg(
         F.sort_array(F.collect_set("subject")).alias("classes"),

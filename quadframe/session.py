@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,6 +59,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder under the shared checkpoint folder fixed by ``job`` and its inputs.
+
+    Runs of the same job over the same inputs get the same folder, so a
+    rerun finds the stages an earlier run committed there.
+    """
+    key = hashlib.md5("\u0000".join(inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{job}-{key}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file functions can use the path."""
     if path.startswith("file://"):
@@ -79,3 +90,28 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def staged_table(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the committed Parquet table at ``path``; build and write it first if there is none.
+
+    ``build`` returns the DataFrame of the stage. A stage whose write failed
+    leaves no ``_SUCCESS`` marker and is computed again on the next run.
+    Reading the written table back also cuts the lineage, so a lost
+    executor never recomputes earlier stages.
+    """
+    if not committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
