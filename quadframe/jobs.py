@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
-from quadframe.plans import export, loading, statistics_run
+from quadframe.plans import export, load_run, loading, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.tables import read_table
@@ -342,3 +342,12 @@ def profile_endpoint(spark, root):
         _quads(spark, root), read_table(spark, root, "graph_map"), read_table(spark, root, "endpoint_datasets"),
         dest, AS_OF, DEFAULT_ENDPOINT, VOID_NS,
     )
+
+
+def load_endpoint(spark, root):
+    run = run_dir(spark, "load_endpoint", root, DEFAULT_ENDPOINT, AS_OF.isoformat())
+    return load_run.load_endpoint(
+        read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
+        read_table(spark, root, "endpoint_datasets"), read_table(spark, root, "load_manifests"),
+        run, f"{run}/quads", AS_OF, DEFAULT_ENDPOINT,
+    )
