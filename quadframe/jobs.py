@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
-from quadframe.plans import export, load_run, loading, statistics_run
+from quadframe.plans import convert, export, load_run, loading, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.tables import read_table
@@ -351,3 +351,8 @@ def load_endpoint(spark, root):
         read_table(spark, root, "endpoint_datasets"), read_table(spark, root, "load_manifests"),
         run, f"{run}/quads", AS_OF, DEFAULT_ENDPOINT,
     )
+
+
+def convert_dataset(spark, root):
+    return convert.convert_dataset(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
+                                   work_dir(spark, "convert_dataset"))
