@@ -15,6 +15,7 @@ from quadframe.operators import inventory, joins, loads, profile, quads as q, re
 from quadframe.plans import convert, export, load_run, loading, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
+from quadframe.streaming import incremental, ingest
 from quadframe.tables import read_table
 
 # Reference time of scheduled runs: statistics dates, freshness checks.
@@ -356,3 +357,17 @@ def load_endpoint(spark, root):
 def convert_dataset(spark, root):
     return convert.convert_dataset(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
                                    work_dir(spark, "convert_dataset"))
+
+
+# Streaming
+
+def ingest_stream(spark, root):
+    run = work_dir(spark, "ingest_stream")
+    lines = ingest.line_stream(spark, root, "nt_lines.parquet")
+    return ingest.ingest_stream(lines, read_table(spark, root, "graph_map"), f"{run}/quads", f"{run}/errors",
+                                f"{run}/checkpoint")
+
+
+def incremental_profile(spark, root):
+    quads = incremental.quad_stream(spark, root, "quads.parquet")
+    return incremental.incremental_profile(quads, work_dir(spark, "incremental_profile"))
