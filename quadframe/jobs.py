@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
-from quadframe.plans import convert, export, load_run, loading, statistics_run
+from quadframe.plans import convert, export, fetch, load_run, loading, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
@@ -371,3 +371,9 @@ def ingest_stream(spark, root):
 def incremental_profile(spark, root):
     quads = incremental.quad_stream(spark, root, "quads.parquet")
     return incremental.incremental_profile(quads, work_dir(spark, "incremental_profile"))
+
+
+def fetch_dataset(spark, root):
+    return fetch.fetch_run(read_table(spark, root, "fetch_locations"), read_table(spark, root, "dataset_versions"),
+                           read_table(spark, root, "dataset_files"), read_table(spark, root, "step_results"),
+                           AS_OF, RETAIN_VERSIONS)
