@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
-from quadframe.plans import convert, export, fetch, load_run, loading, statistics_run
+from quadframe.operators.loads import newest_snapshot
+from quadframe.plans import convert, export, fetch, load_run, loading, release, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
@@ -377,3 +379,55 @@ def fetch_dataset(spark, root):
     return fetch.fetch_run(read_table(spark, root, "fetch_locations"), read_table(spark, root, "dataset_versions"),
                            read_table(spark, root, "dataset_files"), read_table(spark, root, "step_results"),
                            AS_OF, RETAIN_VERSIONS)
+
+
+# Releases and user steps
+
+def _drop_hidden(df, context):
+    """Post-fetch step: leave out files whose name starts with a dot or an underscore."""
+    return df.filter(~F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[._]"))
+
+
+def _stamp_release(df, context):
+    """Post-fetch step: label every row with the release it belongs to."""
+    return df.withColumn("release", F.lit(context["release"]))
+
+
+def _require_checksums(df, context):
+    """Post-fetch step: refuse a manifest in which a file has no checksum."""
+    missing = df.filter(F.col("md5").isNull()).limit(1).count()
+    if missing:
+        raise ValueError("a file has no checksum")
+    return df
+
+
+POST_FETCH_STEPS = (("drop_hidden", _drop_hidden), ("stamp_release", _stamp_release),
+                    ("require_checksums", _require_checksums))
+
+
+def apply_steps(spark, root):
+    context = {"release": AS_OF.strftime("%Y%m%d")}
+    _, outcomes = release.apply_steps(read_table(spark, root, "dataset_files"), POST_FETCH_STEPS, context)
+    return outcomes
+
+
+def _check_manifest(spark, context):
+    """Release step: every table listed in the manifest must be readable with its row count."""
+    manifest = spark.read.parquet(f"{context['folder']}/_manifest").collect()
+    for row in manifest:
+        if spark.read.parquet(row.path).count() != row.rows:
+            raise ValueError(f"table {row.name} does not match its manifest")
+
+
+def publish_release(spark, root):
+    name = AS_OF.strftime("%Y%m%d")
+    stats = read_table(spark, root, "release_stats")
+    newest = stats.agg(F.max("release").alias("release"))
+    tables = {
+        "quads": _quads(spark, root).dropDuplicates(),
+        "statistics": stats.join(newest, "release", "left_semi").dropDuplicates(["dataset", "release"]),
+        "load_manifest": newest_snapshot(read_table(spark, root, "load_manifests"), DEFAULT_ENDPOINT),
+    }
+    return release.publish_release(spark, tables, work_dir(spark, "publish_release"), name,
+                                   (("check_manifest", _check_manifest),), now=AS_OF,
+                                   partition_by={"quads": ["dataset"]})
