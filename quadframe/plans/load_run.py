@@ -32,6 +32,10 @@ from quadframe.session import checked_broadcast, committed, staged_table
 from quadframe.vocab import QUAD_COLUMNS, QUAD_KEY
 
 
+STAGED_SCHEMA = ("file string, kind string, line_no bigint, line string, "
+                 + ", ".join(f"{c} string" for c in QUAD_KEY) + ", dataset string")
+
+
 def stage_lines(nt_lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Distinct statements per file as quads, plus the invalid lines of each file.
 
@@ -87,10 +91,9 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     pending = checked_broadcast(pending_datasets(endpoint_datasets, load_manifests, endpoint))
     matched = file_targets(nt_lines, graph_map).join(pending.select("dataset"), "dataset", "left_semi")
     targets = staged_table(spark, f"{run}/targets", lambda: matched)
-    staged = spark.read.parquet(f"{run}/staged") if committed(spark, f"{run}/staged") else None
-    if staged is None:
+    if not committed(spark, f"{run}/staged"):
         stage_lines(nt_lines, targets).write.mode("overwrite").partitionBy("dataset").parquet(f"{run}/staged")
-        staged = spark.read.parquet(f"{run}/staged")
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{run}/staged")
     report = staged_table(spark, f"{run}/report", lambda: file_report(staged, targets))
 
     loaded = report.filter("dataset_loaded").select("dataset").distinct()

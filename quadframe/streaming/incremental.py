@@ -30,6 +30,7 @@ from quadframe.vocab import OBJECT_TERM, QUAD_COLUMNS, QUAD_KEY
 
 QUAD_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
 TOTALS_SCHEMA = "g string, triples bigint, subjects bigint, objects bigint"
+STORE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_KEY) + ", bucket int"
 
 
 def _bucket(buckets: int):
@@ -43,11 +44,11 @@ def profile_batch(batch: DataFrame, batch_id: int, store: str, totals: str, buck
     touched = quads.select("bucket", "g").distinct()
     new = quads
     if committed(spark, store):
-        held = spark.read.parquet(store).join(touched.select("bucket").distinct(), "bucket", "left_semi")
+        held = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched.select("bucket").distinct(), "bucket", "left_semi")
         new = quads.join(held, [*QUAD_KEY, "bucket"], "left_anti")
     new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(store)
 
-    current = spark.read.parquet(store).join(touched, ["bucket", "g"], "left_semi")
+    current = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched, ["bucket", "g"], "left_semi")
     recomputed = current.groupBy("g").agg(
         F.count(F.lit(1)).alias("triples"),
         F.count_distinct("s").alias("subjects"),
@@ -63,7 +64,7 @@ def current_totals(spark: SparkSession, totals: str) -> DataFrame:
     if not path_exists(spark, totals):
         return spark.createDataFrame([], TOTALS_SCHEMA)
     latest = F.max_by(F.struct("triples", "subjects", "objects"), "batch_id")
-    return spark.read.parquet(totals).groupBy("g").agg(latest.alias("t")).select(
+    return spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(totals).groupBy("g").agg(latest.alias("t")).select(
         "g", F.col("t.triples").cast("bigint").alias("triples"), F.col("t.subjects").cast("bigint").alias("subjects"),
         F.col("t.objects").cast("bigint").alias("objects"),
     )

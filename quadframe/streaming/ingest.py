@@ -26,12 +26,18 @@ from quadframe.session import committed
 from quadframe.vocab import QUAD_COLUMNS
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
+QUAD_TABLE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
+ERROR_TABLE_SCHEMA = "dataset string, file string, line_no bigint, line string"
 
 
-def _existing(spark: SparkSession, path: str, datasets: DataFrame) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema: str, datasets: DataFrame) -> DataFrame | None:
+    """Rows of the table at ``path`` for the given datasets; None before its first write.
+
+    The schema is given because an append of no rows leaves no file to read one from.
+    """
     if not committed(spark, path):
         return None
-    return spark.read.parquet(path).join(datasets, "dataset", "left_semi")
+    return spark.read.schema(schema).parquet(path).join(datasets, "dataset", "left_semi")
 
 
 def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str) -> None:
@@ -48,12 +54,12 @@ def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str
     bad = parsed.filter(F.col("status") == ERROR).select("dataset", "file", "line_no", "line").distinct()
     datasets = targets.select("dataset").distinct()
 
-    seen = _existing(spark, table, datasets)
+    seen = _existing(spark, table, QUAD_TABLE_SCHEMA, datasets)
     if seen is not None:
         quads = quads.join(seen, list(QUAD_COLUMNS), "left_anti")
     quads.write.mode("append").partitionBy("dataset").parquet(table)
 
-    seen_bad = _existing(spark, errors, datasets)
+    seen_bad = _existing(spark, errors, ERROR_TABLE_SCHEMA, datasets)
     if seen_bad is not None:
         bad = bad.join(seen_bad, ["dataset", "file", "line_no"], "left_anti")
     bad.write.mode("append").partitionBy("dataset").parquet(errors)
@@ -93,4 +99,4 @@ def ingest_stream(lines: DataFrame, graph_map: DataFrame, table: str, errors: st
     spark = lines.sparkSession
     if not committed(spark, table):
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in QUAD_COLUMNS))
-    return spark.read.parquet(table).select(*QUAD_COLUMNS)
+    return spark.read.schema(QUAD_TABLE_SCHEMA).parquet(table).select(*QUAD_COLUMNS)
