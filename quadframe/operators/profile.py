@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.terms import literal_dtype
 from quadframe.operators.quads import RESOURCE_KINDS, node_classes, type_statements, union_graph, unique_quads
+from quadframe.session import materialize
 from quadframe.vocab import OBJECT_TERM
 
 
@@ -169,7 +170,7 @@ def relations(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
     subject class and predicate.
     """
     dq = unique_quads(quads) if dq is None else dq
-    lit = literal_relation_counts(quads, dq)
+    lit = materialize(literal_relation_counts(quads, dq))
     cls = class_relation_counts(quads, dq).select(
         "g", F.col("sclass").alias("subject"), F.col("pred").alias("predicate"),
         F.col("oclass").alias("object"), F.lit(None).cast("string").alias("dtype"), F.col("triples").alias("total"),
@@ -201,7 +202,7 @@ def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame
     ``rel`` may be the already computed (for example, stored) ``relations``.
     """
     dq = unique_quads(quads) if dq is None else dq
-    rel = relations(quads, dq) if rel is None else rel
+    rel = materialize(relations(quads, dq)) if rel is None else rel
     rel_struct = F.struct("subject", "predicate", "object", "dtype", "total")
     per_graph = rel.groupBy("g").agg(
         F.sort_array(F.collect_set("subject")).alias("classes"),

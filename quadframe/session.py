@@ -115,3 +115,15 @@ def staged_table(spark: SparkSession, path: str, build) -> DataFrame:
     if not committed(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several parts of a job read
+    (relation counts are sized by the vocabulary, not by the data): each
+    reader then scans the checkpoint instead of recomputing the joins and
+    shuffles behind it, and a lost executor does not recompute them either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
