@@ -148,6 +148,10 @@ def dataset_statistics(spark, root):
     return scope.dataset_statistics(_quads(spark, root), read_table(spark, root, "graph_map"), AS_OF.date())
 
 
+def union_dataset_statistics(spark, root):
+    return scope.union_dataset_statistics(_quads(spark, root), AS_OF.date(), DEFAULT_ENDPOINT)
+
+
 def dataset_vocabulary(spark, root):
     return scope.dataset_vocabulary(_quads(spark, root), read_table(spark, root, "graph_map"))
 
@@ -188,6 +192,10 @@ def load_dry_run(spark, root):
     return loads.load_dry_run(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
 
 
+def load_summary(spark, root):
+    return loads.load_dry_run_totals(load_dry_run(spark, root))
+
+
 def pending_datasets(spark, root):
     return loads.pending_datasets(read_table(spark, root, "endpoint_datasets"),
                                   read_table(spark, root, "load_manifests"), DEFAULT_ENDPOINT)
