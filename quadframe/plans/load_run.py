@@ -103,7 +103,9 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
         .select(*QUAD_COLUMNS)
         .distinct()
     )
-    (quads.repartition("dataset", "g").write.mode("overwrite")
+    # Rebalance: adaptive execution splits a dataset holding a large share of
+    # the rows over several write tasks and merges small ones.
+    (quads.hint("rebalance", "dataset").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(table))
 
     done = F.lit(as_of).cast("timestamp")

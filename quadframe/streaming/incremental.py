@@ -46,7 +46,7 @@ def profile_batch(batch: DataFrame, batch_id: int, store: str, totals: str, buck
     if committed(spark, store):
         held = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched.select("bucket").distinct(), "bucket", "left_semi")
         new = quads.join(held, [*QUAD_KEY, "bucket"], "left_anti")
-    new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(store)
+    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
 
     current = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched, ["bucket", "g"], "left_semi")
     recomputed = current.groupBy("g").agg(

@@ -22,10 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadframe.plans.loading import file_targets
 from quadframe.sources.ntriples import ERROR, STATEMENT, parse_lines, scope_blank_nodes
-from quadframe.session import committed
+from quadframe.session import checked_broadcast, committed
 from quadframe.vocab import QUAD_COLUMNS
 
 LINE_SCHEMA = "file string, line_no bigint, line string"
+# Largest number of distinct batch rows that is broadcast for deduplication.
+BROADCAST_ROWS = 5_000_000
 QUAD_TABLE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
 ERROR_TABLE_SCHEMA = "dataset string, file string, line_no bigint, line string"
 
@@ -40,6 +42,20 @@ def _existing(spark: SparkSession, path: str, schema: str, datasets: DataFrame)
     return spark.read.schema(schema).parquet(path).join(datasets, "dataset", "left_semi")
 
 
+def _unseen(rows: DataFrame, held: DataFrame | None, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys are not in ``held`` (the table so far).
+
+    A micro-batch is small next to the table, so the batch's keys are
+    broadcast (after a size check) and the table is only scanned to find the
+    ones it already holds; the table itself is never shuffled.
+    """
+    if held is None:
+        return rows
+    batch_keys = checked_broadcast(rows.select(*keys).distinct(), BROADCAST_ROWS)
+    present = held.select(*keys).join(batch_keys, keys, "left_semi")
+    return rows.join(present, keys, "left_anti")
+
+
 def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str) -> None:
     """Append one micro-batch's new quads to ``table`` and its new invalid lines to ``errors``."""
     spark = batch.sparkSession
@@ -54,14 +70,9 @@ def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str
     bad = parsed.filter(F.col("status") == ERROR).select("dataset", "file", "line_no", "line").distinct()
     datasets = targets.select("dataset").distinct()
 
-    seen = _existing(spark, table, QUAD_TABLE_SCHEMA, datasets)
-    if seen is not None:
-        quads = quads.join(seen, list(QUAD_COLUMNS), "left_anti")
-    quads.write.mode("append").partitionBy("dataset").parquet(table)
-
-    seen_bad = _existing(spark, errors, ERROR_TABLE_SCHEMA, datasets)
-    if seen_bad is not None:
-        bad = bad.join(seen_bad, ["dataset", "file", "line_no"], "left_anti")
+    quads = _unseen(quads, _existing(spark, table, QUAD_TABLE_SCHEMA, datasets), list(QUAD_COLUMNS))
+    quads.hint("rebalance", "dataset").write.mode("append").partitionBy("dataset").parquet(table)
+    bad = _unseen(bad, _existing(spark, errors, ERROR_TABLE_SCHEMA, datasets), ["dataset", "file", "line_no"])
     bad.write.mode("append").partitionBy("dataset").parquet(errors)
     parsed.unpersist()
 
