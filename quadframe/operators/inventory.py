@@ -86,12 +86,18 @@ def _pattern_hits(patterns: Column, path: Column, base: Column, dirs: Column) ->
     return F.coalesce(F.exists(F.coalesce(patterns, F.array().cast("array<string>")), hit), F.lit(False))
 
 
-def filter_paths(fetch_locations: DataFrame, dataset_files: DataFrame) -> DataFrame:
-    """Files kept by at least one location of their group; exclude patterns win over include."""
+def filter_paths(fetch_locations: DataFrame, dataset_files: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Files kept by at least one location of their group; exclude patterns win over include.
+
+    ``max_depth`` (optional) keeps only paths with at most that many folders
+    above the file, as a recursive download limited in depth would.
+    """
     locations = checked_broadcast(
         fetch_locations.select("dataset", "group", "include", "exclude")
     )
     files = dataset_files.select(*FILE_KEY).distinct()
+    if max_depth is not None:
+        files = files.filter(F.size(F.split(F.col("path"), "/")) - 1 <= max_depth)
     segs = F.split(F.col("path"), "/")
     dirs = F.slice(segs, 1, F.size(segs) - 1)
     base = F.element_at(segs, -1)

@@ -17,7 +17,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from quadframe.plans import fetch
-from quadframe.sources import files, rdfxml, turtle
+from quadframe.sources import config, files, rdfxml, turtle
 
 LINES = ["<http://x/a> <http://x/p> \"1\" .", "", "<http://x/b> <http://x/p> \"2\" .", "# last"]
 
@@ -181,3 +181,15 @@ def test_rdfxml_refuses_external_entities():
     doc = '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/passwd">]><r>&x;</r>'
     rows = rdfxml.parse_document("evil.rdf", doc)
     assert len(rows) == 1 and "external" in rows[0][-1]
+
+
+def test_graph_map_files_keep_row_order(spark, tmp_path):
+    _write(tmp_path / "datasets" / "alpha" / "graph.tsv",
+           b"pattern\tgraph\nrdf/latest/*.ttl\thttp://g/rdf\n\nmesh/*.nt.gz\thttp://g/mesh\r\nonly-pattern\t\n")
+    _write(tmp_path / "datasets" / "beta" / "graph.tsv", b"graph\tpattern\nhttp://g/b\tb/**/*.nt\n")
+    rows = config.read_graph_map(spark, [str(tmp_path / "datasets" / "alpha" / "graph.tsv"),
+                                         str(tmp_path / "datasets" / "beta" / "graph.tsv")]).collect()
+    got = sorted((r.dataset, r.row_pos, r.pattern, r.graph) for r in rows)
+    assert got == [("alpha", 0, "rdf/latest/*.ttl", "http://g/rdf"), ("alpha", 1, "mesh/*.nt.gz", "http://g/mesh"),
+                   ("alpha", 2, "only-pattern", None), ("beta", 0, "b/**/*.nt", "http://g/b")]
+    assert len(rows) == 4
