@@ -54,3 +54,26 @@ def test_index_entries_match_python_parser(spark, folder):
             want.add((p.url, p.fetched_at, pos, target, base, kind))
     got = {tuple(r) for r in jobs.index_entries(spark, root).collect()}
     assert got == want
+
+
+def _fold(path):
+    out = []
+    for seg in path.split("/"):
+        if seg == ".":
+            continue
+        if seg == "..":
+            if len(out) > 1:
+                out.pop()
+            continue
+        out.append(seg)
+    return "/".join(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_graph_map_paths_fold_dot_segments(spark, folder):
+    root = str(data_root() / folder)
+    rows = spark.read.parquet(f"{root}/graph_map.parquet").dropDuplicates(["dataset", "row_pos"]).collect()
+    want = {(r.dataset, r.row_pos, r.graph, r.pattern if r.pattern.startswith("/") else
+             _fold(f"/data/datasets/{r.dataset}/{r.pattern}")) for r in rows if r.pattern is not None}
+    got = {tuple(r) for r in jobs.graph_map_resolve(spark, root).collect()}
+    assert got == want
