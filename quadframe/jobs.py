@@ -421,7 +421,7 @@ def apply_steps(spark, root):
 
 def _check_manifest(spark, context):
     """Release step: every table listed in the manifest must be readable with its row count."""
-    manifest = spark.read.parquet(f"{context['folder']}/_manifest").collect()
+    manifest = spark.read.parquet(context["manifest"]).collect()
     for row in manifest:
         if spark.read.parquet(row.path).count() != row.rows:
             raise ValueError(f"table {row.name} does not match its manifest")

@@ -58,7 +58,8 @@ def export_ntriples(quads: DataFrame, dest: str, max_lines: int = DEFAULT_MAX_LI
 
     ``dest/graphs`` (Parquet) maps each graph IRI to its folder id. With
     ``split`` off, each graph goes to a single file. Returns the per-graph
-    summary of lines and files.
+    summary of lines and files. ``dest`` must not hold an export already;
+    nothing that is there is replaced.
     """
     spark = quads.sparkSession
     lines = graph_lines(quads).withColumn("graph_id", F.md5("g"))
@@ -71,7 +72,7 @@ def export_ntriples(quads: DataFrame, dest: str, max_lines: int = DEFAULT_MAX_LI
     else:
         out = lines.repartition("graph_id").sortWithinPartitions("graph_id")
         writer = out.select("graph_id", "line").write.option("maxRecordsPerFile", 0)
-    writer.mode("overwrite").partitionBy("graph_id").option("compression", "gzip").text(f"{dest}/ntriples")
+    writer.mode("errorifexists").partitionBy("graph_id").option("compression", "gzip").text(f"{dest}/ntriples")
     summary = export_summary(lines, max_lines, split)
-    summary.withColumn("graph_id", F.md5("g")).write.mode("overwrite").parquet(f"{dest}/graphs")
+    summary.withColumn("graph_id", F.md5("g")).write.mode("errorifexists").parquet(f"{dest}/graphs")
     return spark.read.parquet(f"{dest}/graphs").select("g", "lines", "files")

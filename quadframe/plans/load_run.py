@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quadframe.operators.loads import newest_snapshot, pending_datasets
 from quadframe.plans.loading import file_targets
 from quadframe.sources.ntriples import ERROR, STATEMENT, parse_lines, scope_blank_nodes, unique_lines
-from quadframe.session import checked_broadcast, committed, staged_table
+from quadframe.session import checked_broadcast, committed_path, fresh_path, staged_table
 from quadframe.vocab import QUAD_COLUMNS, QUAD_KEY
 
 
@@ -84,16 +84,18 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     ``run`` is the folder of this run's staging table, load log and manifest.
     A rerun over the same folder reuses the committed staging table and
     report; the quad table write is idempotent because it replaces whole
-    dataset partitions.
+    partitions, and only those of the datasets this run loads.
     """
     spark = nt_lines.sparkSession
     run = run.rstrip("/")
     pending = checked_broadcast(pending_datasets(endpoint_datasets, load_manifests, endpoint))
     matched = file_targets(nt_lines, graph_map).join(pending.select("dataset"), "dataset", "left_semi")
     targets = staged_table(spark, f"{run}/targets", lambda: matched)
-    if not committed(spark, f"{run}/staged"):
-        stage_lines(nt_lines, targets).write.mode("overwrite").partitionBy("dataset").parquet(f"{run}/staged")
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{run}/staged")
+    staged_at = committed_path(spark, f"{run}/staged")
+    if staged_at is None:
+        staged_at = fresh_path(spark, f"{run}/staged")
+        stage_lines(nt_lines, targets).write.mode("errorifexists").partitionBy("dataset").parquet(staged_at)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_at)
     report = staged_table(spark, f"{run}/report", lambda: file_report(staged, targets))
 
     loaded = report.filter("dataset_loaded").select("dataset").distinct()
@@ -112,7 +114,7 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     error_text = F.when(F.col("error_count") > 0, F.format_string("%d invalid lines", F.col("error_count")))
     log = report.select(
         "file", "graph", F.lit(2).alias("state"), done.alias("started"), done.alias("done"), error_text.alias("error"))
-    log.write.mode("overwrite").parquet(f"{run}/load_log")
+    log.write.mode("errorifexists").parquet(fresh_path(spark, f"{run}/load_log"))
 
     snapshot = as_of.strftime("%Y%m%d")
     previous = newest_snapshot(load_manifests, endpoint).select("dataset_pos", "dataset", "files")
@@ -120,5 +122,6 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     added = files.join(pending, "dataset").select("dataset_pos", "dataset", "files")
     manifest = previous.unionByName(added).select(
         F.lit(endpoint).alias("endpoint"), F.lit(snapshot).alias("snapshot"), "dataset_pos", "dataset", "files")
-    manifest.orderBy("dataset_pos").coalesce(1).write.mode("overwrite").parquet(f"{run}/load_manifest")
+    manifest.orderBy("dataset_pos").coalesce(1).write.mode("errorifexists").parquet(
+        fresh_path(spark, f"{run}/load_manifest"))
     return report.select("dataset", "file", "graph", "quad_count", "error_count", "dataset_loaded")

@@ -2,12 +2,14 @@
 
 A release is a folder ``<root>/<release>/`` holding one Parquet table per
 published name and a ``_manifest`` table listing them with their row
-counts. Parquet has no multi-table commit, so the order is what makes a
-release safe to read: every table is written first, then the manifest,
-then the release steps run, and only when all of them succeed is the
-release appended to the ``<root>/_current`` log, whose latest row names the
-current release. A failed write or step leaves the previous release current.
-Publishing a release name again overwrites that release's tables.
+counts and locations. Parquet has no multi-table commit, so the order is
+what makes a release safe to read: every table is written first, then the
+manifest, then the release steps run, and only when all of them succeed is
+the release appended to the ``<root>/_current`` log, whose latest row names
+the current release and its manifest. A failed write or step leaves the
+previous release current. Publishing a release name again writes new table
+folders beside the earlier ones (nothing is deleted) and a new manifest
+that points at them.
 
 Steps are ordinary Python callables. A DataFrame step takes
 ``(df, context)`` and returns a DataFrame (post-fetch steps that reshape a
@@ -23,7 +25,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadframe.session import path_exists
+from quadframe.session import fresh_path, path_exists
 
 DataFrameStep = Callable[[DataFrame, Mapping[str, str]], DataFrame]
 ReleaseStep = Callable[[SparkSession, Mapping[str, str]], None]
@@ -65,6 +67,15 @@ def current_release(spark: SparkSession, root: str) -> str | None:
     return row.release if row else None
 
 
+def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The manifest ``(release, name, rows, path)`` of the current release."""
+    log = f"{root.rstrip('/')}/_current"
+    if not path_exists(spark, log):
+        return None
+    row = spark.read.parquet(log).orderBy(F.desc("published_at"), F.desc("release")).first()
+    return spark.read.parquet(row.manifest) if row else None
+
+
 def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, release: str,
                     steps: Sequence[tuple[str, ReleaseStep]] = (), now: dt.datetime | None = None,
                     partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -76,19 +87,24 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     root = root.rstrip("/")
     folder = f"{root}/{release}"
     partition_by = partition_by or {}
+    written = {}
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        target = fresh_path(spark, f"{folder}/{name}")
+        writer = df.write.mode("errorifexists")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(f"{folder}/{name}")
-    counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in tables]
+        writer.parquet(target)
+        written[name] = target
+    counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     manifest = spark.createDataFrame(
-        [(release, name, n, f"{folder}/{name}") for name, n in counts],
+        [(release, name, n, written[name]) for name, n in counts],
         "release string, name string, rows bigint, path string",
     )
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_manifest")
+    manifest_path = fresh_path(spark, f"{folder}/_manifest")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(manifest_path)
 
-    context = {"release": release, "folder": folder, "root": root, "tables": ",".join(tables)}
+    context = {"release": release, "folder": folder, "root": root, "tables": ",".join(tables),
+               "manifest": manifest_path}
     outcomes, failed = [], False
     for name, step in steps:
         if failed:
@@ -102,7 +118,8 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root:
             outcomes.append((name, "failure", str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__))
     if not failed:
         when = now or dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(release, when)], "release string, published_at timestamp").write.mode(
+        spark.createDataFrame([(release, when, manifest_path)],
+                              "release string, published_at timestamp, manifest string").write.mode(
             "append").parquet(f"{root}/_current")
     current = current_release(spark, root)
     rows = [("table", name, n, "written", None, current) for name, n in counts]

@@ -104,18 +104,46 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def staged_table(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read the committed Parquet table at ``path``; build and write it first if there is none.
+def _committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """``path`` or one of its ``path.attempt-*`` siblings whose write completed."""
+    if committed(spark, path):
+        return path
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}.attempt-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if found:
+        return sorted(str(f.getPath().getParent().toString()) for f in found)[0]
+    return None
+
+
+def fresh_path(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else a new ``path.attempt-<id>`` beside it.
+
+    Output never replaces what is already at a path: a write that failed
+    earlier is left where it is, and the next attempt goes next to it.
+    """
+    return path if not path_exists(spark, path) else f"{path}.attempt-{uuid.uuid4().hex[:12]}"
+
+
+def staged_table(spark: SparkSession, path: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Read the committed Parquet stage at ``path``; build and write it first if there is none.
 
     ``build`` returns the DataFrame of the stage. A stage whose write failed
-    leaves no ``_SUCCESS`` marker and is computed again on the next run.
-    Reading the written table back also cuts the lineage, so a lost
-    executor never recomputes earlier stages.
+    has no ``_SUCCESS`` marker; it is left alone and the stage is written
+    again beside it. Reading the written table back also cuts the lineage,
+    so a lost executor never recomputes earlier stages.
     """
-    if not committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = _committed_attempt(spark, path)
+    if done is None:
+        done = fresh_path(spark, path)
+        build().write.mode("errorifexists").partitionBy(*partition_by).parquet(done)
+    return spark.read.parquet(done)
+
 
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """Where the completed write of the stage ``path`` is, if any."""
+    return _committed_attempt(spark, path)
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.

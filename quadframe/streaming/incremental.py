@@ -9,10 +9,10 @@ store of the distinct quads seen so far:
 * each batch appends its quads that the store does not hold yet, then
   recomputes triples, distinct subjects and distinct object terms of every
   graph that occurs in the batch;
-* the recomputed rows are written under the batch's id with dynamic
-  partition overwrite, so a batch that runs again after a restart replaces
-  its own rows; the current totals of a graph are those of the latest batch
-  that touched it.
+* the recomputed rows are appended under the batch's id; the current totals
+  of a graph are those of the latest batch that touched it. A batch that
+  runs again after a restart finds its quads already stored, recomputes the
+  same totals and appends identical rows, so the result does not change.
 
 The stream's checkpoint records committed input, so a restarted query
 resumes where it stopped.
@@ -54,8 +54,7 @@ def profile_batch(batch: DataFrame, batch_id: int, store: str, totals: str, buck
         F.count_distinct("s").alias("subjects"),
         F.count_distinct(*OBJECT_TERM).alias("objects"),
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (recomputed.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(totals))
+    recomputed.repartition(1).write.mode("append").partitionBy("batch_id").parquet(totals)
     quads.unpersist()
 
 
