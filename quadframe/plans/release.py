@@ -126,3 +126,30 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     rows += [("step", name, None, status, message, current) for name, status, message in outcomes]
     return spark.createDataFrame(
         rows, "kind string, name string, rows bigint, status string, message string, current string")
+
+
+def publish_statistics(spark: SparkSession, statistics: DataFrame, root: str, release: str,
+                       now: dt.datetime | None = None) -> str:
+    """Add a statistics table to an existing release and make that release current again.
+
+    Statistics alone never create a release: if ``release`` has no manifest
+    under ``root`` this raises. Returns the path the statistics were written to.
+    """
+    root = root.rstrip("/")
+    log = f"{root}/_current"
+    entries = spark.read.parquet(log).filter(F.col("release") == release) if path_exists(spark, log) else None
+    latest = entries.orderBy(F.desc("published_at")).first() if entries is not None else None
+    if latest is None:
+        raise ValueError(f"release {release!r} has not been published under {root}")
+    target = fresh_path(spark, f"{root}/{release}/statistics")
+    statistics.write.mode("errorifexists").parquet(target)
+    rows = spark.read.parquet(target).count()
+    old = spark.read.parquet(latest.manifest).filter(F.col("name") != "statistics")
+    added = spark.createDataFrame([(release, "statistics", rows, target)], "release string, name string, rows bigint, path string")
+    manifest_path = fresh_path(spark, f"{root}/{release}/_manifest")
+    old.unionByName(added).coalesce(1).write.mode("errorifexists").parquet(manifest_path)
+    when = now or dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(release, when, manifest_path)],
+                          "release string, published_at timestamp, manifest string").write.mode(
+        "append").parquet(log)
+    return target

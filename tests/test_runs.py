@@ -157,6 +157,7 @@ def test_profile_endpoint_writes_stages_and_reuses_them(spark, tmp_path):
     assert os.path.getmtime(f"{dest}/statistics/_SUCCESS") == stamp
     text = "".join(gzip.open(p, "rt").read() for p in glob.glob(f"{dest}/void/*.gz"))
     assert text.startswith("@prefix rdf:") and "void:triples" in text and "a sd:Service" in text
+    assert set(statistics_run.read_stages(spark, dest)) == set(statistics_run.STAGES)
 
 
 def test_failing_release_step_leaves_current_unmoved(spark, tmp_path):
@@ -183,3 +184,14 @@ def test_apply_steps_stops_at_first_failure(spark):
     assert out.count() == 1
     assert [(r.step, r.status) for r in outcomes.collect()] == [("keep", "success"), ("boom", "failure"),
                                                               ("later", "skipped")]
+
+
+def test_statistics_join_an_existing_release_only(spark, tmp_path):
+    root = str(tmp_path / "rel")
+    stats = spark.createDataFrame([("d", 1)], "dataset string, total_count bigint")
+    with pytest.raises(ValueError):
+        release.publish_statistics(spark, stats, root, "20240101")
+    release.publish_release(spark, {"t": spark.createDataFrame([(1,)], "x int")}, root, "20240101", now=AS_OF)
+    release.publish_statistics(spark, stats, root, "20240101", now=AS_OF + dt.timedelta(hours=1))
+    names = {r.name: r.rows for r in release.current_manifest(spark, root).collect()}
+    assert names == {"t": 1, "statistics": 1}
