@@ -1,9 +1,10 @@
 """Writing quads as gzipped N-Triples files of bounded line count, one folder per graph.
 
 Lines of a graph are numbered without ever gathering the graph in one task:
-each line falls into one of ``buckets`` hash buckets of its graph, bucket
-sizes give every bucket a starting offset, and a line's number is that
-offset plus its rank inside the bucket (by text, so it is deterministic and
+each line falls into one of its graph's hash buckets (their number grows
+with the graph, so no bucket exceeds a bounded size), bucket sizes give
+every bucket a starting offset, and a line's number is that offset plus its
+rank inside the bucket (by text, so it is deterministic and
 a recomputed task numbers its lines the same way). Lines are then cut into
 chunks of ``max_lines``; each chunk is written by one task, so no file
 exceeds the bound and a graph of n lines gets exactly ceil(n / max_lines)
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.terms import quad_line
 from quadframe.operators.quads import unique_quads
+from quadframe.session import checked_broadcast
 
 DEFAULT_MAX_LINES = 10_000_000
+# Lines ranked together in one task when numbering a graph's lines.
+DEFAULT_BUCKET_ROWS = 2_000_000
 
 
 def ntriples_serialize(quads: DataFrame) -> DataFrame:
@@ -32,11 +36,20 @@ def graph_lines(quads: DataFrame) -> DataFrame:
     return unique_quads(quads).select("g", quad_line().alias("line")).distinct()
 
 
-def number_lines(lines: DataFrame, buckets: int) -> DataFrame:
-    """Add ``seq``, a 0-based line number within each graph, without a per-graph sort."""
-    bucketed = lines.withColumn("bucket", F.pmod(F.xxhash64("line"), F.lit(buckets)).cast("int"))
-    sizes = bucketed.groupBy("g", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.withColumn(
+def number_lines(lines: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add ``seq``, a 0-based line number within each graph, without a per-graph sort.
+
+    Each graph gets ``ceil(lines / rows_per_bucket)`` hash buckets, so a
+    graph holding a large share of all lines is split into many small
+    buckets that are ranked in parallel, while a small graph stays in one.
+    """
+    sizes = lines.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    per_graph = checked_broadcast(sizes.select(
+        "g", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket))).cast("long").alias("nb")))
+    bucketed = lines.join(per_graph, "g").withColumn(
+        "bucket", F.pmod(F.xxhash64("line"), F.col("nb"))).drop("nb")
+    counts = bucketed.groupBy("g", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    offsets = counts.withColumn(
         "offset",
         F.sum("n").over(Window.partitionBy("g").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("g", "bucket", F.coalesce("offset", F.lit(0)).alias("offset"))
@@ -53,7 +66,7 @@ def export_summary(lines: DataFrame, max_lines: int = DEFAULT_MAX_LINES, split:
 
 
 def export_ntriples(quads: DataFrame, dest: str, max_lines: int = DEFAULT_MAX_LINES, split: bool = True,
-                    buckets: int | None = None) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Write every graph as gzipped N-Triples under ``dest/graph_id=<md5 of g>/``.
 
     ``dest/graphs`` (Parquet) maps each graph IRI to its folder id. With
@@ -63,10 +76,8 @@ def export_ntriples(quads: DataFrame, dest: str, max_lines: int = DEFAULT_MAX_LI
     """
     spark = quads.sparkSession
     lines = graph_lines(quads).withColumn("graph_id", F.md5("g"))
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if split:
-        numbered = number_lines(lines, buckets).withColumn("chunk", F.floor(F.col("seq") / max_lines))
+        numbered = number_lines(lines, rows_per_bucket).withColumn("chunk", F.floor(F.col("seq") / max_lines))
         out = numbered.repartition("graph_id", "chunk").sortWithinPartitions("graph_id", "chunk")
         writer = out.select("graph_id", "line").write.option("maxRecordsPerFile", max_lines)
     else:

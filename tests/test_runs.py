@@ -195,3 +195,13 @@ def test_statistics_join_an_existing_release_only(spark, tmp_path):
     release.publish_statistics(spark, stats, root, "20240101", now=AS_OF + dt.timedelta(hours=1))
     names = {r.name: r.rows for r in release.current_manifest(spark, root).collect()}
     assert names == {"t": 1, "statistics": 1}
+
+
+def test_line_numbers_cover_each_graph_exactly_once(spark):
+    from quadframe.plans import export
+    rows = [("g1", f"line {i:03d}") for i in range(50)] + [("g2", "only")] + [("g3", f"x{i}") for i in range(7)]
+    numbered = export.number_lines(spark.createDataFrame(rows, "g string, line string"), rows_per_bucket=4)
+    seqs = {}
+    for r in numbered.collect():
+        seqs.setdefault(r.g, []).append(r.seq)
+    assert {g: sorted(v) for g, v in seqs.items()} == {"g1": list(range(50)), "g2": [0], "g3": list(range(7))}
