@@ -206,7 +206,8 @@ def load_errors(spark, root):
 
 
 def retry_failed_loads(spark, root):
-    return loads.retry_failed_loads(read_table(spark, root, "load_log"))
+    cleared = loads.retry_failed_loads(read_table(spark, root, "load_log"))
+    return loads.write_load_log(cleared, work_dir(spark, "load_log"))
 
 
 def load_durations(spark, root):

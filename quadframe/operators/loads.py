@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quadframe.functions.globs import glob_regex
 from quadframe.functions.paths import normalize_segments
 from quadframe.functions.text import readable_duration_micros
-from quadframe.session import checked_broadcast
+from quadframe.session import checked_broadcast, fresh_path
 
 
 def split_dataset(path: Column) -> tuple[Column, Column]:
@@ -92,7 +92,11 @@ def load_manifest(nt_lines: DataFrame, graph_map: DataFrame) -> DataFrame:
 
 
 def load_dry_run(nt_lines: DataFrame, graph_map: DataFrame) -> DataFrame:
-    """Files each (dataset, graph) would receive; a file counts once per matching pattern."""
+    """Files each (dataset, graph) would receive; a file counts once per matching pattern.
+
+    :func:`load_dry_run_totals` reports the totals of this table: graphs
+    that would receive files, graphs that would stay empty, and files.
+    """
     pairs = (
         unique_graph_map(graph_map)
         .filter(F.col("pattern").isNotNull() & F.col("graph").isNotNull())
@@ -144,6 +148,18 @@ def retry_failed_loads(load_log: DataFrame) -> DataFrame:
     return load_log.filter(F.col("error").isNull()).select("file", "graph", "state", "started", "done", "error")
 
 
+def write_load_log(load_log: DataFrame, dest: str) -> DataFrame:
+    """Write a load log (for example the cleared one) to ``dest`` and read it back.
+
+    The log is written as a new table; the log it was derived from stays as
+    it is, so a reader switches to the new one only once it is complete.
+    """
+    spark = load_log.sparkSession
+    target = fresh_path(spark, dest)
+    load_log.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def load_durations(load_log: DataFrame) -> DataFrame:
     """Elapsed time of every finished load, in seconds and as readable text."""
     done = load_log.filter((F.col("state") == 2) & F.col("started").isNotNull() & F.col("done").isNotNull())
