@@ -9,7 +9,6 @@ import datetime as dt
 import glob
 import gzip
 import os
-import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,21 +117,22 @@ def test_incremental_totals_equal_batch(spark, tmp_path):
 
 
 def test_convert_checks_files_and_skips_converted(spark, lines, graph_map, tmp_path):
-    dest = str(tmp_path / "out")
-    report = {r.file: (r.status, r.triples) for r in convert.convert_dataset(lines, graph_map, dest, max_lines=2).collect()}
+    dest = tmp_path / "out"
+    report = {r.file: (r.status, r.triples)
+              for r in convert.convert_dataset(lines, graph_map, str(dest), max_lines=2).collect()}
     assert report == {"d1/a.nt": ("converted", 4), "d1/sub/b.nq": ("converted", 2), "d2/c.nt": ("failed", 0)}
-    written = {}
-    for folder in glob.glob(f"{dest}/source=*"):
-        source = urllib.parse.unquote(folder.split("source=", 1)[1])
-        for part in glob.glob(f"{folder}/*.gz"):
-            text = gzip.open(part, "rt").read().splitlines()
-            assert len(text) <= 2
-            written.setdefault(source, []).extend(text)
-    assert set(written) == {"d1/a.nt", "d1/sub/b.nq"}
-    assert all(parse_line(x)[0] == "statement" for x in written["d1/a.nt"])
-    assert len(written["d1/a.nt"]) == 4
-    again = {r.file: r.status for r in convert.convert_dataset(lines, graph_map, dest, max_lines=2).collect()}
-    assert again == {"d1/a.nt": "skipped", "d1/sub/b.nq": "skipped", "d2/c.nt": "failed"}
+    written = sorted(str(p.relative_to(dest)) for p in dest.rglob("*.nt.gz") if "_" not in p.parts[-2][:1])
+    assert written == ["d1/a.0.nt.gz", "d1/a.1.nt.gz", "d1/a.2.nt.gz", "d1/sub/b.nt.gz"]
+    for name in written:
+        text = gzip.open(dest / name, "rt").read().splitlines()
+        assert 1 <= len(text) <= 2
+        assert all(parse_line(x)[0] == "statement" for x in text)
+    lines_a = [x for n in written[:3] for x in gzip.open(dest / n, "rt").read().splitlines()]
+    assert [parse_line(x)[1][1] for x in lines_a] == ["http://x/s1", "http://x/o1", "http://x/s1", "_:b0"]
+    assert not list(dest.glob("_staging-*"))
+    again = {r.file: (r.status, r.triples)
+             for r in convert.convert_dataset(lines, graph_map, str(dest), max_lines=2).collect()}
+    assert again == {"d1/a.nt": ("skipped", 4), "d1/sub/b.nq": ("skipped", 2), "d2/c.nt": ("failed", 0)}
 
 
 def test_profile_endpoint_writes_stages_and_reuses_them(spark, tmp_path):
