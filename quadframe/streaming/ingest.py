@@ -28,6 +28,7 @@ from quadframe.vocab import QUAD_COLUMNS
 LINE_SCHEMA = "file string, line_no bigint, line string"
 # Largest number of distinct batch rows that is broadcast for deduplication.
 BROADCAST_ROWS = 5_000_000
+BROADCAST_BYTES = 256 << 20
 QUAD_TABLE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
 ERROR_TABLE_SCHEMA = "dataset string, file string, line_no bigint, line string"
 
@@ -51,7 +52,7 @@ def _unseen(rows: DataFrame, held: DataFrame | None, keys: list[str]) -> DataFra
     """
     if held is None:
         return rows
-    batch_keys = checked_broadcast(rows.select(*keys).distinct(), BROADCAST_ROWS)
+    batch_keys = checked_broadcast(rows.select(*keys).distinct(), BROADCAST_ROWS, BROADCAST_BYTES)
     present = held.select(*keys).join(batch_keys, keys, "left_semi")
     return rows.join(present, keys, "left_anti")
 
