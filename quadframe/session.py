@@ -151,12 +151,16 @@ def committed_path(spark: SparkSession, path: str) -> str | None:
     return _committed_attempt(spark, path)
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table in the shared checkpoint folder and cut its lineage.
 
     Used for small intermediate results that several parts of a job read
     (relation counts are sized by the vocabulary, not by the data): each
-    reader then scans the checkpoint instead of recomputing the joins and
+    reader then scans the written table instead of recomputing the joins and
     shuffles behind it, and a lost executor does not recompute them either.
+    One write job computes the frame (an eager RDD checkpoint would compute
+    it twice, once to count and once to save).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
