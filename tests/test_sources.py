@@ -49,14 +49,16 @@ def test_read_compressed_routes_every_codec(spark, tmp_path):
                "d.nt.xz": lzma.compress(text), "e.nt.bgz": bgzf, "f.nt": text.replace(b"\n", b"\r\n")}
     for name, data in encoded.items():
         _write(tmp_path / "in" / name, data)
-    rows = files.read_compressed(spark, str(tmp_path / "in")).collect()
-    got = {}
-    for r in rows:
-        got.setdefault(r.file, {})[r.line_no] = r.line
+    _write(tmp_path / "in" / "empty.nt", b"")
     want = {i + 1: line for i, line in enumerate(LINES)}
-    assert set(got) == set(encoded)
-    for name in encoded:
-        assert got[name] == want, name
+    for limit in (files.NATIVE_MAX_BYTES, 0):
+        rows = files.read_compressed(spark, str(tmp_path / "in"), native_max_bytes=limit).collect()
+        got = {}
+        for r in rows:
+            got.setdefault(r.file, {})[r.line_no] = r.line
+        assert set(got) == set(encoded)
+        for name in encoded:
+            assert got[name] == want, (name, limit)
 
 
 def test_manifest_hashes_whole_files(spark, tmp_path):
