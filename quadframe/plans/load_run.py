@@ -106,8 +106,10 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
         .distinct()
     )
     # Rebalance: adaptive execution splits a dataset holding a large share of
-    # the rows over several write tasks and merges small ones.
-    (quads.hint("rebalance", "dataset").write.mode("overwrite")
+    # the rows over several write tasks and merges small ones. Sorting each
+    # file by graph and predicate lets Parquet statistics skip row groups for
+    # the filters profiling pushes down (rdf:type rows, scoped graphs).
+    (quads.hint("rebalance", "dataset").sortWithinPartitions("g", "p", "s").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(table))
 
     done = F.lit(as_of).cast("timestamp")

@@ -72,7 +72,8 @@ def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str
     datasets = targets.select("dataset").distinct()
 
     quads = _unseen(quads, _existing(spark, table, QUAD_TABLE_SCHEMA, datasets), list(QUAD_COLUMNS))
-    quads.hint("rebalance", "dataset").write.mode("append").partitionBy("dataset").parquet(table)
+    (quads.hint("rebalance", "dataset").sortWithinPartitions("g", "p", "s")
+     .write.mode("append").partitionBy("dataset").parquet(table))
     bad = _unseen(bad, _existing(spark, errors, ERROR_TABLE_SCHEMA, datasets), ["dataset", "file", "line_no"])
     bad.write.mode("append").partitionBy("dataset").parquet(errors)
     parsed.unpersist()
