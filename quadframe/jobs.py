@@ -164,6 +164,11 @@ def void_description(spark, root):
     return void.void_description(profile.graph_profile(_quads(spark, root)), AS_OF, VOID_NS)
 
 
+def union_void_description(spark, root):
+    return void.void_description(profile.union_graph_profile(_quads(spark, root)), AS_OF, VOID_NS,
+                                 union_name=DEFAULT_ENDPOINT)
+
+
 # Parsing N-Triples lines
 
 def parse_ntriples(spark, root):

@@ -246,6 +246,16 @@ def union_graph_totals(quads: DataFrame) -> DataFrame:
     return graph_totals(merged, merged).drop("g")
 
 
+def union_graph_profile(quads: DataFrame) -> DataFrame:
+    """The profile of all non-system graphs taken as one graph (``g`` is the union label).
+
+    Statements keep one row per graph they are in; a node's classes come
+    from every remaining graph.
+    """
+    merged = union_graph(unique_quads(quads))
+    return graph_profile(merged, merged)
+
+
 def union_class_relation_counts(quads: DataFrame) -> DataFrame:
     """Class relation counts with types and edges joined across all non-system graphs.
 
