@@ -347,7 +347,8 @@ def export_ntriples(spark, root):
 
 
 def profile_ntriples_files(spark, root):
-    quads = loading.loaded_quads(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
+    # The relation counts deduplicate on the quad key themselves; no earlier dedup is needed.
+    quads = loading.quads_from_lines(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"))
     return profile.class_relation_counts(quads)
 
 
