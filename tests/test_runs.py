@@ -205,3 +205,10 @@ def test_line_numbers_cover_each_graph_exactly_once(spark):
     for r in numbered.collect():
         seqs.setdefault(r.g, []).append(r.seq)
     assert {g: sorted(v) for g, v in seqs.items()} == {"g1": list(range(50)), "g2": [0], "g3": list(range(7))}
+
+
+def test_lines_to_class_relation_counts(spark, lines, graph_map):
+    from quadframe.operators import profile
+    from quadframe.plans.loading import quads_from_lines
+    got = [tuple(r) for r in profile.class_relation_counts(quads_from_lines(lines, graph_map)).collect()]
+    assert got == [("http://g/one", "http://x/C", "http://x/p", "http://x/D", 1)]
