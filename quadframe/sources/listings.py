@@ -9,7 +9,7 @@ resolved against the page URL by RFC 3986, and numbered with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.functions.terms import interleave
@@ -111,32 +111,31 @@ def index_entries(remote_listings: DataFrame) -> DataFrame:
 
     A link is kept if it resolves to the page's host and to a path that
     continues the page's path with a non-empty segment; it is a directory
-    when that segment is followed by '/'.
+    when that segment is followed by '/'. A page's links are resolved,
+    filtered and numbered inside its own row (array functions), so no
+    shuffle is needed to number them.
     """
     pages = unique_pages(remote_listings).filter(F.col("kind") == "html").select("url", "fetched_at", "body")
-    links = pages.select(
-        "url", "fetched_at",
-        F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(HREF_RE), 1)).alias("link_pos", "quoted"),
-    )
-    href = decode_entities(F.expr("substring(quoted, 2, length(quoted) - 2)"))
-    resolved = links.withColumn("entry_url", resolve_url(F.col("url"), href))
     page_path = url_path(F.col("url"))
-    entry_path = url_path(F.col("entry_url"))
-    below = F.substring(entry_path, F.length(page_path) + 1, 1 << 30)
-    kept = resolved.filter(
-        (url_host(F.col("entry_url")) == url_host(F.col("url")))
-        & entry_path.startswith(page_path)
-        & (F.length(entry_path) > F.length(page_path))
-        & below.rlike(r"^[^/]")
-    ).withColumn("below", below)
-    numbered = kept.withColumn(
-        "pos",
-        F.row_number().over(Window.partitionBy("url", "fetched_at").orderBy("link_pos")),
-    )
-    return numbered.select(
-        "url", "fetched_at", F.col("pos").cast("int").alias("pos"), "entry_url",
+    page_host = url_host(F.col("url"))
+
+    def resolve(quoted):
+        return resolve_url(F.col("url"), decode_entities(F.substring(quoted, F.lit(2), F.length(quoted) - 2)))
+
+    def below(entry):
+        return F.substring(url_path(entry), F.length(page_path) + 1, F.lit(1 << 30))
+
+    def keep(entry):
+        path = url_path(entry)
+        return ((url_host(entry) == page_host) & path.startswith(page_path)
+                & (F.length(path) > F.length(page_path)) & below(entry).rlike(r"^[^/]"))
+
+    links = F.transform(F.regexp_extract_all(F.col("body"), F.lit(HREF_RE), 1), resolve)
+    kept = pages.select("url", "fetched_at", F.posexplode(F.filter(links, keep)).alias("p", "entry_url"))
+    return kept.select(
+        "url", "fetched_at", (F.col("p") + 1).cast("int").alias("pos"), "entry_url",
         last_segment(url_path(F.col("entry_url"))).alias("basename"),
-        F.when(F.col("below").rlike(r"^[^/]+/"), F.lit("directory")).otherwise(F.lit("file")).alias("type"),
+        F.when(below(F.col("entry_url")).rlike(r"^[^/]+/"), F.lit("directory")).otherwise(F.lit("file")).alias("type"),
     )
 
 
