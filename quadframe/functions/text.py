@@ -71,3 +71,13 @@ def readable_duration_micros(micros: Column) -> Column:
     )
     days = F.when(t >= 86400, F.concat(F.floor(t / 86400).cast("bigint").cast("string"), F.lit("d "))).otherwise("")
     return F.when(micros <= 60_000_000, F.concat(short, F.lit("s"))).otherwise(F.concat(days, clock))
+
+
+def utc_format(ts: Column, pattern: str) -> Column:
+    """Render a timestamp with ``pattern`` as UTC wall-clock time, whatever the session time zone.
+
+    ``date_format`` renders in the session time zone; shifting the instant by
+    that zone's offset first makes the rendered fields those of UTC.
+    """
+    session_tz = F.current_timezone()
+    return F.date_format(F.to_utc_timestamp(ts, session_tz), pattern)

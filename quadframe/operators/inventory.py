@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.globs import is_slashed_regex, pattern_regex, pattern_to_regex
 from quadframe.functions.paths import path_parts, strip_compression
-from quadframe.functions.text import interpolate
+from quadframe.functions.text import interpolate, utc_format
 from quadframe.session import checked_broadcast
 
 DATED_VERSION = r"^\d{8}$"
@@ -116,7 +116,7 @@ def filter_paths(fetch_locations: DataFrame, dataset_files: DataFrame, max_depth
 def refresh_due(dataset_versions: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per group: due unless today's version exists or the latest was updated under ``days`` ago."""
     as_of_ts = F.lit(as_of).cast("timestamp")
-    today = F.date_format(as_of_ts, "yyyyMMdd")
+    today = utc_format(as_of_ts, "yyyyMMdd")
     per_group = dataset_versions.groupBy(*GROUP).agg(
         F.bool_or(F.col("version") == today).alias("has_today"),
         F.max(F.when(F.col("is_latest"), F.col("updated_at"))).alias("updated"),
@@ -305,7 +305,7 @@ def promotion_decision(dataset_versions: DataFrame, dataset_files: DataFrame, st
     ).filter(F.col("old").isNull() | (F.col("old") != F.col("version")))
 
     failed = (
-        step_results.withColumn("version", F.date_format(F.col("finished_at"), "yyyyMMdd"))
+        step_results.withColumn("version", utc_format(F.col("finished_at"), "yyyyMMdd"))
         .groupBy(*VERSION_KEY).agg(F.bool_or(F.col("status").isin("failure", "error")).alias("failed"))
     )
     present = dataset_files.select(*VERSION_KEY).distinct().withColumn("has_files", F.lit(True))

@@ -53,3 +53,18 @@ def test_statistics_plan_runs_in_the_jvm(spark, quads):
     gm = read_table(spark, str(data_root() / "sf0.01"), "graph_map")
     plan = scope.dataset_statistics(quads, gm, "2024-12-20")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from quadframe import jobs
+    root = str(data_root() / "sf0.01")
+    names = ("refresh_due", "promotion_decision", "dataset_statistics")
+    base = {n: _rows(getattr(jobs, n)(spark, root)) for n in names}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for n in names:
+                assert _rows(getattr(jobs, n)(spark, root)) == base[n], (tz, n)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
