@@ -195,3 +195,13 @@ def test_graph_map_files_keep_row_order(spark, tmp_path):
     assert got == [("alpha", 0, "rdf/latest/*.ttl", "http://g/rdf"), ("alpha", 1, "mesh/*.nt.gz", "http://g/mesh"),
                    ("alpha", 2, "only-pattern", None), ("beta", 0, "b/**/*.nt", "http://g/b")]
     assert len(rows) == 4
+
+
+def test_read_ntriples_from_files(spark, tmp_path):
+    from quadframe.sources import ntriples
+    _write(tmp_path / "nt" / "a.nt.gz", gzip.compress(b'<http://x/a> <http://x/p> "1" .\nbroken line\n'))
+    _write(tmp_path / "nt" / "sub" / "b.nq.xz", lzma.compress(b'_:b <http://x/p> <http://x/o> <http://g/1> .\n'))
+    quads, errors = ntriples.read_ntriples(spark, str(tmp_path / "nt"))
+    got = {(r.file, r.line_no, r.g, r.s, r.o) for r in quads.collect()}
+    assert got == {("a.nt.gz", 1, None, "http://x/a", "1"), ("sub/b.nq.xz", 1, "http://g/1", "_:b", "http://x/o")}
+    assert [(r.file, r.line_no, r.line) for r in errors.collect()] == [("a.nt.gz", 2, "broken line")]
