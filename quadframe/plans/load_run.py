@@ -81,6 +81,9 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
                   endpoint: str = "primary") -> DataFrame:
     """Load the endpoint's pending datasets into ``table`` and return the per-file report.
 
+    ``nt_lines`` is any ``(file, line_no, line)`` frame whose file paths start
+    with the dataset folder, such as the line table or
+    ``quadframe.sources.files.read_compressed`` over the datasets root.
     ``run`` is the folder of this run's staging table, load log and manifest.
     A rerun over the same folder reuses the committed staging table and
     report; the quad table write is idempotent because it replaces whole
