@@ -205,3 +205,20 @@ def test_read_ntriples_from_files(spark, tmp_path):
     got = {(r.file, r.line_no, r.g, r.s, r.o) for r in quads.collect()}
     assert got == {("a.nt.gz", 1, None, "http://x/a", "1"), ("sub/b.nq.xz", 1, "http://g/1", "_:b", "http://x/o")}
     assert [(r.file, r.line_no, r.line) for r in errors.collect()] == [("a.nt.gz", 2, "broken line")]
+
+
+def test_turtle_grammar_corners():
+    doc = ("@prefix : <http://e/> .\n"
+           "[ :p :o ] :q :r .\n"
+           ":s :p :a.b , :123 , :esc\\-aped ; :n -5, +1.0e-3 ; .\n"
+           ":s :p '''long 'single' quotes''' .\n"
+           "<http://e/u\\u00e9> :p \"x\\u00e9\\n\" .\n")
+    rows = turtle.parse_document("c.ttl", doc)
+    assert all(r[-1] is None for r in rows)
+    objs = {r[3] for r in rows if r[1] == "http://e/s"}
+    assert {"http://e/a.b", "http://e/123", "http://e/esc-aped", "-5", "+1.0e-3", "long 'single' quotes"} <= objs
+    assert any(r[1] == "http://e/ué" and r[3] == "xé\n" for r in rows)
+    bnode_subjects = {r[1] for r in rows if r[2] in ("http://e/p", "http://e/q") and r[1].startswith("_:")}
+    assert len(bnode_subjects) == 1
+    bad = turtle.parse_document("bad.ttl", "@prefix : <http://e/> .\n:s :p a .\n")
+    assert bad[-1][-1] is not None
