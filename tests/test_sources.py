@@ -51,7 +51,7 @@ def test_read_compressed_routes_every_codec(spark, tmp_path):
         _write(tmp_path / "in" / name, data)
     _write(tmp_path / "in" / "empty.nt", b"")
     want = {i + 1: line for i, line in enumerate(LINES)}
-    for limit in (files.NATIVE_MAX_BYTES, 0):
+    for limit in (None, 0):
         rows = files.read_compressed(spark, str(tmp_path / "in"), native_max_bytes=limit).collect()
         got = {}
         for r in rows:
@@ -61,6 +61,41 @@ def test_read_compressed_routes_every_codec(spark, tmp_path):
             assert got[name] == want, (name, limit)
 
 
+def test_lines_are_numbered_across_many_splits(spark, tmp_path):
+    # Made-up statements of varied length, with blank lines, a comment and no
+    # newline after the last line, so splits end in the middle of lines.
+    lines = []
+    for i in range(30_000):
+        if i % 997 == 0:
+            lines.append("")
+        elif i % 1231 == 0:
+            lines.append("# note " + "x" * (i % 50))
+        else:
+            lines.append(f"<http://x/s{i * 7919 % 100_003}> <http://x/p{i % 13}> \"v{'y' * (i % 37)}\" .")
+    text = "\n".join(lines).encode()
+    encoded = {"plain.nt": text, "crlf.nt": text.replace(b"\n", b"\r\n"),
+               "packed.nt.bz2": bz2.compress(text, compresslevel=1), "one.nt.gz": gzip.compress(text)}
+    for name, data in encoded.items():
+        _write(tmp_path / "in" / name, data)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(64 << 10))
+    try:
+        splits = files.numbered_lines(spark, [str(tmp_path / "in" / "plain.nt")]).rdd.getNumPartitions()
+        rows = files.read_compressed(spark, str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert splits > 10
+    want = {i + 1: line for i, line in enumerate(lines)}
+    got = {}
+    for r in rows:
+        assert r.line_no not in got.setdefault(r.file, {}), (r.file, r.line_no)
+        got[r.file][r.line_no] = r.line
+    assert set(got) == set(encoded)
+    for name in encoded:
+        assert got[name] == want, name
+
+
 def test_manifest_hashes_whole_files(spark, tmp_path):
     payload = os.urandom(3 * files.CHUNK // 2)
     _write(tmp_path / "v" / "big.bin.gz", payload)
