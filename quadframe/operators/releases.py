@@ -17,9 +17,10 @@ def statistics_diff(release_stats: DataFrame) -> DataFrame:
     metric, marked added or removed.
     """
     rows = release_stats.dropDuplicates(["release", "dataset"])
-    ranked = rows.select("release").distinct().withColumn(
-        "rank", F.dense_rank().over(Window.orderBy(F.desc("release")))
-    ).filter(F.col("rank") <= 2)
+    # The two newest release names: a top-2 taken per partition and merged, so
+    # the ranking window and the broadcast below both hold at most two rows.
+    newest_two = rows.select("release").distinct().orderBy(F.desc("release")).limit(2)
+    ranked = newest_two.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("release"))))
     tagged = rows.join(F.broadcast(ranked), "release")
     new = tagged.filter(F.col("rank") == 1).select(
         "dataset", F.lit(True).alias("in_new"), *[F.col(m).alias(f"new_{m}") for m in METRICS])
