@@ -11,7 +11,9 @@ which input has been committed, so a restarted query resumes after the
 last finished batch. A batch that was written but not yet committed runs
 again after a restart; it is made harmless by anti-joining its quads (and
 invalid lines) against the rows already in the tables, restricted by
-partition pruning to the datasets the batch touches.
+partition pruning to the datasets the batch touches and, when the batch
+names few graphs, by a pushed-down filter on those graphs (files are sorted
+by graph, so Parquet skips the row groups of other graphs).
 """
 
 from __future__ import annotations
@@ -29,18 +31,28 @@ LINE_SCHEMA = "file string, line_no bigint, line string"
 # Largest number of distinct batch rows that is broadcast for deduplication.
 BROADCAST_ROWS = 5_000_000
 BROADCAST_BYTES = 256 << 20
+# Most graph names a batch may carry for the quad-table scan to be filtered by them.
+PRUNE_GRAPHS = 1_000
 QUAD_TABLE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
 ERROR_TABLE_SCHEMA = "dataset string, file string, line_no bigint, line string"
 
 
-def _existing(spark: SparkSession, path: str, schema: str, datasets: DataFrame) -> DataFrame | None:
-    """Rows of the table at ``path`` for the given datasets; None before its first write.
+def _existing(spark: SparkSession, path: str, schema: str, datasets: DataFrame,
+              graphs: list[str] | None = None) -> DataFrame | None:
+    """Rows of the table at ``path`` for the given datasets (and graphs); None before its first write.
 
     The schema is given because an append of no rows leaves no file to read one from.
     """
     if not committed(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path).join(datasets, "dataset", "left_semi")
+    held = spark.read.schema(schema).parquet(path).join(datasets, "dataset", "left_semi")
+    return held if graphs is None else held.filter(F.col("g").isin(graphs))
+
+
+def _batch_graphs(quads: DataFrame) -> list[str] | None:
+    """The graph names of a batch's quads, or None when there are more than ``PRUNE_GRAPHS``."""
+    named = [r.g for r in quads.select("g").distinct().limit(PRUNE_GRAPHS + 1).collect()]
+    return named if len(named) <= PRUNE_GRAPHS and None not in named else None
 
 
 def _unseen(rows: DataFrame, held: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -71,7 +83,8 @@ def ingest_batch(batch: DataFrame, graph_map: DataFrame, table: str, errors: str
     bad = parsed.filter(F.col("status") == ERROR).select("dataset", "file", "line_no", "line").distinct()
     datasets = targets.select("dataset").distinct()
 
-    quads = _unseen(quads, _existing(spark, table, QUAD_TABLE_SCHEMA, datasets), list(QUAD_COLUMNS))
+    held = _existing(spark, table, QUAD_TABLE_SCHEMA, datasets, _batch_graphs(quads))
+    quads = _unseen(quads, held, list(QUAD_COLUMNS))
     (quads.hint("rebalance", "dataset").sortWithinPartitions("g", "p", "s")
      .write.mode("append").partitionBy("dataset").parquet(table))
     bad = _unseen(bad, _existing(spark, errors, ERROR_TABLE_SCHEMA, datasets), ["dataset", "file", "line_no"])

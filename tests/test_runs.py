@@ -86,7 +86,11 @@ def test_load_endpoint_reports_and_replaces_only_clean_datasets(spark, lines, gr
     assert log["d2/c.nt"] == "1 invalid lines" and log["d1/a.nt"] is None
 
 
-def test_stream_equals_batch_and_resumes_without_duplicates(spark, lines, graph_map, tmp_path):
+@pytest.mark.parametrize("prune_graphs", [ingest.PRUNE_GRAPHS, 0])
+def test_stream_equals_batch_and_resumes_without_duplicates(spark, lines, graph_map, tmp_path, monkeypatch,
+                                                            prune_graphs):
+    # 0 makes every batch name too many graphs, so the table scan is not narrowed to them.
+    monkeypatch.setattr(ingest, "PRUNE_GRAPHS", prune_graphs)
     src = tmp_path / "incoming"
     first, second = LINES[:6], LINES[6:] + LINES[:2]
     _drop_in(spark, first, LINE_SCHEMA, tmp_path / "stage1", src / "a.parquet")
