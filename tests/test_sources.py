@@ -96,6 +96,27 @@ def test_lines_are_numbered_across_many_splits(spark, tmp_path):
         assert got[name] == want, name
 
 
+def test_line_numbers_hold_when_split_size_changes_before_running(spark, tmp_path):
+    # Made-up lines; the frame is built under small splits and run under large ones.
+    lines = [f"<http://x/s{i}> <http://x/p> \"{'z' * (i % 29)}\" ." for i in range(20_000)]
+    _write(tmp_path / "a.nt", ("\n".join(lines) + "\n").encode())
+    _write(tmp_path / "b.nt", "\n".join(reversed(lines)).encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(32 << 10))
+    try:
+        df = files.numbered_lines(spark, [str(tmp_path / "a.nt"), str(tmp_path / "b.nt")])
+        spark.conf.set(key, str(64 << 20))
+        rows = df.collect()
+    finally:
+        spark.conf.set(key, before)
+    got = {}
+    for r in rows:
+        got.setdefault(r.uri.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert got["a.nt"] == {i + 1: line for i, line in enumerate(lines)}
+    assert got["b.nt"] == {i + 1: line for i, line in enumerate(reversed(lines))}
+
+
 def test_manifest_hashes_whole_files(spark, tmp_path):
     payload = os.urandom(3 * files.CHUNK // 2)
     _write(tmp_path / "v" / "big.bin.gz", payload)
