@@ -13,6 +13,7 @@ import lzma
 import os
 import tarfile
 import zipfile
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -117,6 +118,41 @@ def test_line_numbers_hold_when_split_size_changes_before_running(spark, tmp_pat
     assert got["b.nt"] == {i + 1: line for i, line in enumerate(reversed(lines))}
 
 
+def _bgzf(text: bytes, cuts: list[int]) -> bytes:
+    """``text`` as bgzf blocks ending at ``cuts``, then the empty end-of-file block."""
+    out, last = [], 0
+    for cut in [*cuts, len(text), len(text)]:
+        piece = text[last:cut]
+        last = cut
+        packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+        body = packer.compress(piece) + packer.flush()
+        size = 18 + len(body) + 8
+        head = b"\x1f\x8b\x08\x04" + b"\x00" * 4 + b"\x00\xff" + b"\x06\x00BC\x02\x00" + (size - 1).to_bytes(2, "little")
+        out.append(head + body + zlib.crc32(piece).to_bytes(4, "little") + len(piece).to_bytes(4, "little"))
+    return b"".join(out)
+
+
+def test_bgzf_ranges_give_every_line_once(spark, tmp_path):
+    # Made-up lines: blank ones, one longer than several ranges, no final line break.
+    lines = []
+    for i in range(4_000):
+        lines.append("" if i % 211 == 0 else f"<http://x/s{i * 31 % 977}> <http://x/p> \"{'w' * (i % 43)}\" .")
+    lines[1500] = "<http://x/long> <http://x/p> \"" + "L" * 50_000 + "\" ."
+    text = "\n".join(lines).encode()
+    breaks = [i + 1 for i, b in enumerate(text) if b == 10]
+    cuts = sorted(set(range(3_001, len(text), 4_999)) | set(breaks[::97]))
+    _write(tmp_path / "in" / "a.nt.bgz", _bgzf(text, cuts))
+    _write(tmp_path / "in" / "crlf.nt.bgz", _bgzf(text.replace(b"\n", b"\r\n"), [c + 500 for c in cuts[:-1]]))
+    want = {i + 1: line for i, line in enumerate(lines)}
+    for range_bytes in (97, 1_000, 4_096, 65_536, 1 << 26):
+        rows = files.read_compressed(spark, str(tmp_path / "in"), bgzf_range_bytes=range_bytes).collect()
+        got = {}
+        for r in rows:
+            assert r.line_no not in got.setdefault(r.file, {}), (range_bytes, r.file, r.line_no)
+            got[r.file][r.line_no] = r.line
+        assert got == {"a.nt.bgz": want, "crlf.nt.bgz": want}, range_bytes
+
+
 def test_manifest_hashes_whole_files(spark, tmp_path):
     payload = os.urandom(3 * files.CHUNK // 2)
     _write(tmp_path / "v" / "big.bin.gz", payload)
