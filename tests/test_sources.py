@@ -153,6 +153,15 @@ def test_bgzf_ranges_give_every_line_once(spark, tmp_path):
         assert got == {"a.nt.bgz": want, "crlf.nt.bgz": want}, range_bytes
 
 
+def test_streamed_lines_longer_than_a_chunk(spark, tmp_path):
+    # Made-up lines: one longer than the decoder's chunk, a blank one, no final line break.
+    lines = ["<http://x/a> <http://x/p> \"1\" .", "<http://x/b> <http://x/p> \"" + "y" * (files.CHUNK + 17) + "\" .",
+             "", "<http://x/c> <http://x/p> \"3\" ."]
+    _write(tmp_path / "in" / "long.nt.xz", lzma.compress("\r\n".join(lines).encode(), preset=0))
+    rows = files.read_compressed(spark, str(tmp_path / "in")).collect()
+    assert {r.line_no: r.line for r in rows} == {i + 1: line for i, line in enumerate(lines)}
+
+
 def test_manifest_hashes_whole_files(spark, tmp_path):
     payload = os.urandom(3 * files.CHUNK // 2)
     _write(tmp_path / "v" / "big.bin.gz", payload)
