@@ -43,6 +43,24 @@ def test_scan_lists_empty_and_hidden_names(spark, tmp_path):
     }
 
 
+def test_scan_matches_a_walk_of_a_deep_lopsided_tree(spark, tmp_path):
+    root = tmp_path / "tree"
+    for i in range(40):
+        _write(root / "hot" / f"s{i % 5}" / "a" / "b" / "c" / f"f{i}.nt", b"x" * i)
+    _write(root / "cold" / "one.nt", b"")
+    os.makedirs(root / "hot" / "s0" / "a" / "empty" / "deeper")
+    want = set()
+    for here, dirs, names in os.walk(root):
+        rel = os.path.relpath(here, root)
+        for d in dirs:
+            want.add((os.path.normpath(os.path.join(rel, d)), "directory", None))
+        for n in names:
+            path = os.path.normpath(os.path.join(rel, n))
+            want.add((path, "file", os.path.getsize(root / path)))
+    got = [(r.path, r.type, r.size) for r in files.scan_files(spark, [str(root)]).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_read_compressed_routes_every_codec(spark, tmp_path):
     text = ("\n".join(LINES) + "\n").encode()
     bgzf = gzip.compress(text[:20], mtime=0) + gzip.compress(text[20:], mtime=0)
