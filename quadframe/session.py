@@ -93,6 +93,20 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int =
     return F.broadcast(df) if fits else df
 
 
+def spread(df: DataFrame, *cols) -> DataFrame:
+    """``df`` hash-partitioned on ``cols`` into a fixed number of partitions.
+
+    For rows that stand for work far larger than themselves (a file to
+    decode or hash, a directory to list, an archive to expand): adaptive
+    execution merges shuffle partitions by their bytes, which would put all
+    such rows in one task. An explicit partition count is kept as is; it is
+    the larger of the shuffle partitions and the default parallelism.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)
+
+
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
