@@ -341,3 +341,17 @@ def test_turtle_grammar_corners():
     assert len(bnode_subjects) == 1
     bad = turtle.parse_document("bad.ttl", "@prefix : <http://e/> .\n:s :p a .\n")
     assert bad[-1][-1] is not None
+
+
+def _task_ids(batches):
+    from pyspark import TaskContext
+    for batch in batches:
+        yield batch.assign(task=TaskContext.get().partitionId())
+
+
+def test_file_rows_are_spread_over_tasks(spark):
+    from quadframe.session import spread
+    rows = spark.createDataFrame([("root", f"d/f{i}.nt") for i in range(40)], "root string, path string")
+    tasks = spread(rows, "root", "path").mapInPandas(_task_ids, "root string, path string, task int")
+    assert tasks.count() == 40
+    assert tasks.select("task").distinct().count() > 4
