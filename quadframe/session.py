@@ -82,13 +82,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int =
     """Broadcast ``df`` only if it holds at most ``max_rows`` rows and about ``max_bytes`` of data.
 
     Used for configuration-sized tables (graph maps, dataset lists, scopes).
-    The bound is measured, not assumed: one small job counts the rows and
-    the bytes of their values (over at most ``max_rows + 1`` rows). Beyond
-    either bound the frame is returned as is and Spark plans a shuffled join.
+    The bound is measured, not assumed: one small job sums up rows and bytes
+    per partition. Beyond either bound the frame is returned as is and Spark
+    plans a shuffled join.
     """
     cells = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
     size = sum(cells[1:], cells[0]) if cells else F.lit(0)
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     fits = row.n <= max_rows and (row.b or 0) <= max_bytes
     return F.broadcast(df) if fits else df
 
