@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from quadframe.llm.near_dedup import near_duplicate_documents
 from quadframe.llm.nearest import nearest_vectors
 from quadframe.llm.vector_dedup import near_duplicate_vectors
-from quadframe.tables import table
+from quadframe.tables import read_table
 
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95, whatever their labels."""
-    return near_duplicate_vectors(table(spark, folder, "embeddings"))
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
 def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
-    embeddings = table(spark, folder, "embeddings")
+    embeddings = read_table(spark, folder, "embeddings")
     return nearest_vectors(embeddings.where("vec_id % 100 = 0"), embeddings)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
-    return near_duplicate_documents(table(spark, folder, "documents"), words=4)
+    return near_duplicate_documents(read_table(spark, folder, "documents"), words=4)
