@@ -2,25 +2,120 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quadframe.llm.chat import format_reply_trees, parse_turns, turn_chains, unescape
+from quadframe.llm.mixing import mix_sources
 from quadframe.llm.near_dedup import near_duplicate_documents
 from quadframe.llm.nearest import nearest_vectors
+from quadframe.llm.pii import find_pii
+from quadframe.llm.piece_codec import with_ids, with_text
+from quadframe.llm.quality import fit_quality, with_quality
+from quadframe.llm.repeated_text import without_repeats
+from quadframe.llm.url_filter import Rule, judge_urls
 from quadframe.llm.vector_dedup import near_duplicate_vectors
 from quadframe.tables import read_table
 
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+MIN_QUALITY = 0.3
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The merge-type SentencePiece model of the tokenizer folder, which TOKENIZER_DIR names by default."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95, whatever their labels."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the ids of every document and of the text decoded from them."""
+
+    @F.pandas_udf("string")
+    def ids_digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            yield pd.Series([hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest() for ids in rows])
+
+    model = piece_model()
+    encoded = with_ids(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    return with_text(encoded, model).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest_vectors(embeddings.where("vec_id % 100 = 0"), embeddings)
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Digests of ``rows (conv_id, turn, role, text)`` as read back from the formatted conversations and their loss mask."""
+    conversations = format_reply_trees(turn_chains(rows))
+    turns = F.transform(parse_turns(F.col("formatted")), lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    learned = F.transform(F.filter("segments", lambda x: x["loss"]), lambda x: unescape(x["text"]))
+    texts = conversations.select(
+        F.col("tree").alias("conv_id"), turns.alias("turns"), F.array_join(learned, "").alias("loss"), F.length("formatted").cast("bigint").alias("formatted_chars")
+    )
+    return texts.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join("turns", "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_pii(read_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    sure = F.filter("spans", lambda x: x["sure"])
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["sure"] & (x["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels; the others are held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = lambda id_: F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    known = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = with_quality(documents, fit_quality(documents, known))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page judged by a list of allowed and blocked hosts and paths."""
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of length 400 that occur more than once."""
+    kept = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1 and 2 in turn."""
+    mix = mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicate_documents(read_table(spark, folder, "documents"), words=4)
