@@ -81,8 +81,9 @@ def mix_sources(
     Rates become whole copies, at most ``most`` of them. The copies beyond
     the whole part of a rate go to documents in order of a hash, from the
     largest size class down; each class makes up for what the one above it
-    missed, so that a source misses its target by little more than half of
-    one of its smallest documents. Reruns give the same copies.
+    missed. A source so misses its target by half of its largest document at
+    most, and by a few words where it has enough small ones. Reruns give the
+    same copies.
 
     Returns the columns of ``docs`` except the text, with ``size``,
     ``source_size``, ``target``, ``rate`` and ``copies``, one row per row.

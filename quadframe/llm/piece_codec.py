@@ -1,13 +1,15 @@
 """Encoding texts with a merge-type SentencePiece vocabulary, and decoding ids, without the library at run time.
 
 Texts are cut where no piece can reach across, so that each word is encoded
-once per task and looked up from then on.
+once per worker and looked up from then on.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -16,10 +18,30 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-WORDS_KEPT = 400_000
+LETTER = r"[^\W\d_]"
+WORDS_KEPT = 800_000
 LONGEST_KEPT = 48
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """What cuts a text into words that can be encoded one by one, since no piece reaches from one into the next.
+
+    Cuts are made in front of spaces, around white space that stands alone
+    in the vocabulary, and between letters and signs that never meet in a
+    piece.
+    """
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:], strict=False)}
+    if any(right == SPACE != left for left, right in pairs):
+        raise ValueError("a piece holds a space behind other characters, so texts cannot be cut at spaces")
+    joined = {char for pair in pairs for char in pair}
+    with_letters = {x for left, right in pairs for x, y in ((left, right), (right, left)) if re.match(LETTER, y)}
+    alone = "".join(char for char in "\n\r\t" if char not in joined)
+    signs = re.escape("".join(char for char in string.punctuation if char not in with_letters))
+    ends = f"(?=[{SPACE}{alone}%s]|\\Z)"
+    kinds = [f"{LETTER}+" + ends % signs if signs else "", f"[{signs}]+(?={LETTER}|[{SPACE}{alone}]|\\Z)" if signs else "", f"[^{SPACE}{alone}]+"]
+    return re.compile("|".join([*([f"[{alone}]"] if alone else []), f"{SPACE}*(?:{'|'.join(filter(None, kinds))})", f"{SPACE}+"]))
+
+
 class Vocabulary:
     """The pieces of a merge-type model with identity normalisation, a space in front and byte fallback."""
 
@@ -30,6 +52,7 @@ class Vocabulary:
         self.begin, self.end = library.bos_id(), library.eos_id()
         self.byte_ids = {int(library.id_to_piece(i)[1:-1], 16): i for i in ids if library.is_byte(i)}
         self.ids = {library.id_to_piece(i): i for i in ids if i not in special and not library.is_byte(i)}
+        self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [b""] * len(ids)
         for byte, i in self.byte_ids.items():
@@ -45,11 +68,7 @@ class Vocabulary:
             self.finder.add_word(piece, piece)
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), None)
         self.finder.make_automaton()
-        inner = {char for piece in self.ids if len(piece) > 1 for char in piece}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError("a piece holds a space behind other characters, so texts cannot be cut at spaces")
-        alone = "".join(char for char in "\n\r\t" if char not in inner)
-        self.word = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.word = word_pattern(self.ids)
         self.fits: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -81,6 +100,7 @@ class Vocabulary:
         for last, piece in self.finder.iter(text):
             longest[last + 1 - len(piece)] = piece
         failed = bytearray(len(text) + 1)
+        fits = self.fits
         out: list[str] = []
         at = 0
         piece = longest.get(0)
@@ -90,7 +110,7 @@ class Vocabulary:
                 longest[at] = text[at]
                 piece = text[at]
             left = out[-1] if out else ""
-            while piece is not None and (failed[at + len(piece)] or not self.adjacent(left, piece)):
+            while piece is not None and (failed[at + len(piece)] or not (fits.get((left, piece)) or self.adjacent(left, piece))):
                 piece = self.shorter.get(piece)
             if piece is None:
                 failed[at] = 1
@@ -105,11 +125,12 @@ class Vocabulary:
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one word as little-endian 32-bit integers; characters without a piece become their bytes."""
-        ids: list[int] = []
-        for piece in self.pieces(word):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")])
-        return np.array(ids, "<u4").tobytes()
+        pieces = self.pieces(word)
+        try:
+            return b"".join([self.packed[piece] for piece in pieces])
+        except KeyError:
+            spelled = lambda piece: b"".join(self.byte_ids[byte].to_bytes(4, "little") for byte in piece.encode("utf-8", "replace"))
+            return b"".join(self.packed.get(piece) or spelled(piece) for piece in pieces)
 
 
 class Words(dict):
@@ -129,7 +150,7 @@ class Words(dict):
 
 
 class Codec:
-    """Encoder and decoder of one task."""
+    """Encoder and decoder with the words met so far."""
 
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
@@ -148,6 +169,12 @@ class Codec:
         return text if text.isascii() else re.sub("[\udc80-\udcff]", "�", text)
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> Codec:
+    """The codec of a Python worker, which keeps its words from one task to the next."""
+    return Codec(model)
+
+
 def with_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of every whole text in a further column ``ids``, begin and end ids included.
 
@@ -159,7 +186,7 @@ def with_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "toke
     docs = docs.drop(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = codec_of(model)
         for batch in batches:
             encoded = [codec.encode(x) for x in batch.column(text).to_pylist()]
             ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
@@ -175,7 +202,7 @@ def with_text(docs: DataFrame, model: bytes, ids: str = "token_ids", text: str =
     docs = docs.drop(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = codec_of(model)
         for batch in batches:
             column = batch.column(ids)
             decoded = [codec.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else "" for row in column]

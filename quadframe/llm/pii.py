@@ -217,7 +217,7 @@ def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     def cleaned(body: Column, search: Search) -> Column:
         kind, _, guard, sure = search
         ok = lambda x: accepted(valid(kind, x["match"]) if sure else F.lit(False), votes(kind, sure, x["before"], x["match"]), scores)
-        piece = lambda x: F.concat(x["before"], F.when(ok(x), f"<{kind.upper()}>").otherwise(F.coalesce(x["match"], F.lit(""))))
+        piece = lambda x: F.concat(x["before"], F.when(x["match"].isNotNull() & ok(x), f"<{kind.upper()}>").otherwise(F.coalesce(x["match"], F.lit(""))))
         return F.when(guard(body), F.array_join(F.transform(spans_of(body, search), piece), "")).otherwise(body)
 
     for search in SEARCHES:

@@ -75,7 +75,7 @@ def suffixes(text: bytes, length: int) -> list[tuple[bytes, int, int, int, int]]
     return out
 
 
-def block_characters(text: np.ndarray, starts: np.ndarray, length: int, parts: int = 4) -> np.ndarray:
+def block_characters(text: np.ndarray, starts: np.ndarray, length: int, parts: int = 2) -> np.ndarray:
     """Each string as ``parts`` characters of 62 bits: fingerprints of its successive blocks, one column each.
 
     A fingerprint joins two polynomial hashes modulo a prime, so that
@@ -112,7 +112,7 @@ def multikey_groups(characters: np.ndarray) -> np.ndarray:
     rows = np.arange(len(characters))
     runs = np.zeros(len(rows), np.int64)
     for column in characters.T:
-        order = np.lexsort((column[rows], runs))
+        order = np.lexsort((column[rows], runs)) if runs.any() else np.argsort(column)
         rows, runs, values = rows[order], runs[order], column[rows[order]]
         new = np.append(True, (runs[1:] != runs[:-1]) | (values[1:] != values[:-1]))
         runs = np.cumsum(new)
