@@ -1,8 +1,8 @@
 """Glob and ``/regex/`` patterns as Java regular expressions.
 
 Globs are anchored and case-sensitive: ``*`` and ``?`` stay within one path
-segment, ``**/`` spans zero or more directories and a bare ``**`` spans
-anything. A pattern written ``/re/`` or ``/re/i`` is an unanchored regular
+segment. In recursive globs, as graph maps have them, a segment ``**`` spans
+zero or more directories and any other ``**`` spans anything. A pattern written ``/re/`` or ``/re/i`` is an unanchored regular
 expression (``i``: case-insensitive).
 """
 
@@ -18,19 +18,11 @@ _SLASHED = re.compile(r"^/(.*)/(i?)$", re.S)
 
 
 def glob_to_regex(glob: str) -> str:
-    """Translate one glob to an anchored Java regex (Python side, for literal parameters)."""
+    """Translate one glob without ``**`` to an anchored Java regex (Python side, for literal parameters)."""
     out = []
     i = 0
     while i < len(glob):
         ch = glob[i]
-        if glob.startswith("**/", i):
-            out.append("(?:.*/)?")
-            i += 3
-            continue
-        if glob.startswith("**", i):
-            out.append(".*")
-            i += 2
-            continue
         if ch == "*":
             out.append("[^/]*")
         elif ch == "?":
@@ -51,12 +43,13 @@ def pattern_to_regex(pattern: str) -> str:
     return glob_to_regex(pattern)
 
 
-def glob_regex(pattern: Column) -> Column:
-    """Column form of :func:`glob_to_regex` for patterns stored in a table."""
+def glob_regex(pattern: Column, recursive: bool = True) -> Column:
+    """The regex of globs stored in a table; with ``recursive``, ``**`` spans path segments."""
     escaped = F.regexp_replace(pattern, r"([.+(){}\[\]^$|\\])", r"\\$1")
     out = F.regexp_replace(escaped, r"\?", "[^/]")
-    out = F.regexp_replace(out, r"\*\*/", "\u0001")
-    out = F.regexp_replace(out, r"\*\*", "\u0002")
+    if recursive:
+        out = F.regexp_replace(out, r"(?<![^/])\*\*/", "\u0001")
+        out = F.regexp_replace(out, r"\*\*", "\u0002")
     out = F.regexp_replace(out, r"\*", "[^/]*")
     out = F.replace(out, F.lit("\u0001"), F.lit("(?:.*/)?"))
     out = F.replace(out, F.lit("\u0002"), F.lit(".*"))
@@ -74,4 +67,4 @@ def pattern_regex(pattern: Column) -> Column:
     return F.when(
         is_slashed_regex(pattern),
         F.concat(F.when(flag == "i", F.lit("(?i)")).otherwise(F.lit("")), body),
-    ).otherwise(glob_regex(pattern))
+    ).otherwise(glob_regex(pattern, recursive=False))

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from quadframe.vocab import XSD_STRING
 
+# The part of a UCHAR escape after its backslash; surrogates and numbers above 10FFFF are no characters.
+UCHAR_RE = (
+    r"u(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}"
+    r"|U(?:0000(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}|000[1-9A-Fa-f][0-9A-Fa-f]{4}|0010[0-9A-Fa-f]{4})"
+)
 # One N-Triples escape: ECHAR or UCHAR.
-ESCAPE_RE = r"\\(?:[tbnrf\"'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})"
+ESCAPE_RE = r"\\(?:[tbnrf\"'\\]|" + UCHAR_RE + ")"
+# Characters that an IRI may only hold as escapes.
+IRI_FORBIDDEN_RE = r"[\x00-\x20<>\"{}|^`\\]"
 
 # Characters that ECHAR escapes stand for, keyed by the letter after the backslash.
 ECHAR_VALUES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
@@ -48,9 +55,17 @@ def escape_literal(text: Column) -> Column:
     return out
 
 
+def iri_term(iri: Column) -> Column:
+    """``<iri>``, with every character that N-Triples forbids in IRIs as an escape."""
+    code = lambda char: F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(char)), 4, "0"))
+    escapes = F.transform(F.regexp_extract_all(iri, F.lit(IRI_FORBIDDEN_RE), 0), code)
+    escaped = interleave(F.split(iri, IRI_FORBIDDEN_RE, -1), escapes)
+    return F.concat(F.lit("<"), F.when(iri.rlike(IRI_FORBIDDEN_RE), escaped).otherwise(iri), F.lit(">"))
+
+
 def resource_term(value: Column) -> Column:
     """``<iri>``, or the label itself for a blank node (``_:x``)."""
-    return F.when(value.startswith("_:"), value).otherwise(F.concat(F.lit("<"), value, F.lit(">")))
+    return F.when(value.startswith("_:"), value).otherwise(iri_term(value))
 
 
 def object_term(o: Column, o_kind: Column, o_datatype: Column, o_lang: Column) -> Column:
@@ -61,12 +76,12 @@ def object_term(o: Column, o_kind: Column, o_datatype: Column, o_lang: Column) -
         F.lit('"'),
         F.when(o_lang != "", F.concat(F.lit("@"), o_lang))
         .when((o_datatype == XSD_STRING) | (o_datatype == ""), F.lit(""))
-        .otherwise(F.concat(F.lit("^^<"), o_datatype, F.lit(">"))),
+        .otherwise(F.concat(F.lit("^^"), iri_term(o_datatype))),
     )
     return (
         F.when(o_kind == "literal", literal)
         .when(o_kind == "bnode", o)
-        .otherwise(F.concat(F.lit("<"), o, F.lit(">")))
+        .otherwise(iri_term(o))
     )
 
 
@@ -75,7 +90,7 @@ def ntriples_line(s: Column, p: Column, o: Column, o_kind: Column, o_datatype: C
     return F.concat_ws(
         " ",
         resource_term(s),
-        F.concat(F.lit("<"), p, F.lit(">")),
+        iri_term(p),
         object_term(o, o_kind, o_datatype, o_lang),
         F.lit("."),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.terms import interleave
 
-PLACEHOLDER_RE = r"%\{(\w+)\}"
+PLACEHOLDER_RE = r"%\{([^}]+)\}"
 
 
 def capture(text: Column, pattern: str, groups=(0,), template: str = "%s") -> Column:

@@ -18,7 +18,7 @@ from quadframe.plans import convert, export, fetch, load_run, loading, release,
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
-from quadframe.tables import read_table
+from quadframe.tables import read_table, stream_table, table_version
 
 # Reference time of scheduled runs: statistics dates, freshness checks.
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
@@ -355,7 +355,7 @@ def profile_ntriples_files(spark, root):
 # Endpoint runs that write their results
 
 def profile_endpoint(spark, root):
-    dest = run_dir(spark, "profile_endpoint", root, DEFAULT_ENDPOINT, AS_OF.isoformat())
+    dest = run_dir(spark, "profile_endpoint", *(table_version(spark, root, x) for x in ("quads", "graph_map", "endpoint_datasets")), DEFAULT_ENDPOINT, AS_OF.isoformat())
     return statistics_run.profile_endpoint(
         _quads(spark, root), read_table(spark, root, "graph_map"), read_table(spark, root, "endpoint_datasets"),
         dest, AS_OF, DEFAULT_ENDPOINT, VOID_NS,
@@ -363,7 +363,7 @@ def profile_endpoint(spark, root):
 
 
 def load_endpoint(spark, root):
-    run = run_dir(spark, "load_endpoint", root, DEFAULT_ENDPOINT, AS_OF.isoformat())
+    run = run_dir(spark, "load_endpoint", *(table_version(spark, root, x) for x in ("nt_lines", "graph_map", "endpoint_datasets", "load_manifests")), DEFAULT_ENDPOINT, AS_OF.isoformat())
     return load_run.load_endpoint(
         read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
         read_table(spark, root, "endpoint_datasets"), read_table(spark, root, "load_manifests"),
@@ -380,13 +380,13 @@ def convert_dataset(spark, root):
 
 def ingest_stream(spark, root):
     run = work_dir(spark, "ingest_stream")
-    lines = ingest.line_stream(spark, root, "nt_lines.parquet")
+    lines = stream_table(spark, root, "nt_lines", ingest.LINE_SCHEMA)
     return ingest.ingest_stream(lines, read_table(spark, root, "graph_map"), f"{run}/quads", f"{run}/errors",
                                 f"{run}/checkpoint")
 
 
 def incremental_profile(spark, root):
-    quads = incremental.quad_stream(spark, root, "quads.parquet")
+    quads = stream_table(spark, root, "quads", incremental.QUAD_SCHEMA)
     return incremental.incremental_profile(quads, work_dir(spark, "incremental_profile"))
 
 

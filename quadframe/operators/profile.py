@@ -187,13 +187,6 @@ def relations(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
     return cls.unionByName(typed).unionByName(untyped)
 
 
-def relation_keys(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(g, sclass, pred)`` of every class or literal relation."""
-    dq = unique_quads(quads) if dq is None else dq
-    rel = relations(quads, dq)
-    return rel.select("g", F.col("subject").alias("sclass"), F.col("predicate").alias("pred")).distinct()
-
-
 def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame | None = None) -> DataFrame:
     """One nested record per graph that has a relation.
 
@@ -201,7 +194,7 @@ def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame
     relation subject classes and predicates, with their whole-graph counts.
     ``rel`` may be the already computed (for example, stored) ``relations``.
     """
-    dq = unique_quads(quads) if dq is None else dq
+    dq = materialize(unique_quads(quads)) if dq is None else dq
     rel = materialize(relations(quads, dq)) if rel is None else rel
     rel_struct = F.struct("subject", "predicate", "object", "dtype", "total")
     per_graph = rel.groupBy("g").agg(
@@ -240,10 +233,10 @@ def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame
 
 
 def union_graph_totals(quads: DataFrame) -> DataFrame:
-    """Totals over all non-system graphs as one graph; a triple in two graphs counts twice."""
-    dq = unique_quads(quads)
-    merged = union_graph(dq)
-    return graph_totals(merged, merged).drop("g")
+    """Totals over all non-system graphs as one graph, in one row; a triple in two graphs counts twice."""
+    merged = union_graph(unique_quads(quads))
+    totals = graph_totals(merged, merged).drop("g")
+    return quads.sparkSession.range(1).join(totals, F.lit(True), "left").select(*totals.columns).fillna(0)
 
 
 def union_graph_profile(quads: DataFrame) -> DataFrame:

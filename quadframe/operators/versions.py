@@ -57,7 +57,7 @@ def retention_plan(dataset_versions: DataFrame, preserve: int = 5) -> DataFrame:
     return rows.select(*GROUP, "version", keep.alias("keep"))
 
 
-def capture_versions(dataset_versions: DataFrame, pattern: str = r"^(\d{4})-(\d{2})-(\d{2})$",
+def capture_versions(dataset_versions: DataFrame, pattern: str = r"^(\d{4})-(\d{2})-(\d{2})",
                      groups: Sequence[int] = (1, 2, 3), template: str = "%s%s%s") -> DataFrame:
     """Rewrite version names through a regex capture and a template; misses give no row."""
     value = capture(F.col("version"), pattern, groups, template)

@@ -38,7 +38,7 @@ def apply_steps(df: DataFrame, steps: Sequence[tuple[str, DataFrameStep]],
 
     Returns the frame after the last successful step, and one outcome row
     per step: 'success', 'failure' (with the error) or 'skipped' (after a
-    failure). A step's result is evaluated (counted) so that a failing
+    failure). All columns of a step's result are computed, so that a failing
     step fails here and not later.
     """
     spark = df.sparkSession
@@ -49,12 +49,12 @@ def apply_steps(df: DataFrame, steps: Sequence[tuple[str, DataFrameStep]],
             continue
         try:
             out = step(current, context)
-            out.count()
+            out.write.format("noop").mode("overwrite").save()
             current = out
             rows.append((pos, name, "success", None))
         except Exception as exc:  # a user step may raise anything; its outcome is reported
             failed = True
-            rows.append((pos, name, "failure", str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__))
+            rows.append((pos, name, "failure", str(exc) or type(exc).__name__))
     return current, spark.createDataFrame(rows, STEP_SCHEMA)
 
 
@@ -115,7 +115,7 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root:
             outcomes.append((name, "success", None))
         except Exception as exc:  # a user step may raise anything; the release then stays unpublished
             failed = True
-            outcomes.append((name, "failure", str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__))
+            outcomes.append((name, "failure", str(exc) or type(exc).__name__))
     if not failed:
         when = now or dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame([(release, when, manifest_path)],

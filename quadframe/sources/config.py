@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-GRAPH_MAP_SCHEMA = "dataset string, row_pos int, pattern string, graph string, source string"
-
-
-def read_graph_map(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Rows ``(dataset, row_pos, pattern, graph, source)`` of graph-map TSV files.
+def read_graph_map(spark: SparkSession, paths: Sequence[str] | str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """Rows ``(dataset, dataset_pos, row_pos, pattern, graph, source)`` of graph-map TSV files.
 
+    ``dataset_pos`` is the dataset's place in ``datasets``, the order in which
+    an endpoint loads them; without a list, and behind it, datasets follow
+    their names. The result is a graph map as the load jobs take it.
     ``row_pos`` counts data rows from 0 in file order; blank lines are
     skipped; a missing cell is null. ``source`` is the file the row came from.
     """
@@ -43,7 +43,9 @@ def read_graph_map(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame
         pos = F.array_position(F.col("header"), name).cast("int")
         return F.when(pos > 0, F.nullif(F.try_element_at(cells, pos), F.lit("")))
 
+    listed = F.array_position(F.array(*map(F.lit, datasets or [""])), F.col("dataset"))
+    place = F.dense_rank().over(Window.orderBy(F.when(listed > 0, listed).otherwise(1 << 30), "dataset")) - 1
     return rows.select(
-        "dataset", F.col("row_pos").cast("int"), cell("pattern").alias("pattern"), cell("graph").alias("graph"),
+        "dataset", place.cast("int").alias("dataset_pos"), F.col("row_pos").cast("int"), cell("pattern").alias("pattern"), cell("graph").alias("graph"),
         "source",
     )

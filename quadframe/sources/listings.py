@@ -9,6 +9,8 @@ resolved against the page URL by RFC 3986, and numbered with
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,9 @@ from quadframe.functions.terms import interleave
 ENTRY_COLUMNS = ("url", "fetched_at", "pos", "entry_url", "basename", "type")
 
 # An <a> tag's href value with its quotes; tag and attribute names in any case.
-HREF_RE = r"(?is)<a\b[^>]*?\bhref\s*=\s*(\"[^\"]*\"|'[^']*')"
-# Named character references decoded in attribute values.
-NAMED_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " "}
-NUMERIC_ENTITY_RE = r"&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});"
+HREF_RE = r"(?is)<a(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(?<=[\s/\"'])href\s*=\s*(\"[^\"]*\"|'[^']*')"
+# Any character reference, numeric or named.
+ENTITY_RE = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*):(?://([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?$"
 
 
@@ -30,20 +31,19 @@ def unique_pages(remote_listings: DataFrame) -> DataFrame:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric and the common named HTML character references; '&amp;' last."""
-    pieces = F.split(text, NUMERIC_ENTITY_RE, -1)
-    refs = F.regexp_extract_all(text, F.lit(NUMERIC_ENTITY_RE), 0)
+    """Decode all HTML character references in one pass; unknown names stay as written."""
+    names = [F.lit(x) for name, char in html5.items() if name.endswith(";") for x in (name[:-1], char)]
+    refs = F.regexp_extract_all(text, F.lit(ENTITY_RE), 0)
 
     def char(ref):
-        body = F.regexp_replace(ref, r"^&#|;$", "")
+        body = F.regexp_replace(ref, r"^&#?|;$", "")
         code = F.when(F.lower(F.substring(body, 1, 1)) == "x", F.conv(F.substring(body, 2, 8), 16, 16)).otherwise(
             F.conv(body, 10, 16))
-        return F.coalesce(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), F.lit("�"))
+        number = F.coalesce(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), F.lit("\uFFFD"))
+        return F.when(ref.startswith("&#"), number).otherwise(F.coalesce(F.try_element_at(F.create_map(*names), body), ref))
 
-    out = F.when(F.instr(text, "&#") > 0, interleave(pieces, F.transform(refs, char))).otherwise(text)
-    for ref, value in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(ref), F.lit(value))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    decoded = interleave(F.split(text, ENTITY_RE, -1), F.transform(refs, char))
+    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
 
 
 def remove_dot_segments(path: Column) -> Column:

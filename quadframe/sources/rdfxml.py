@@ -191,7 +191,7 @@ def parse_document(doc: str, text: str, base: str | None = None) -> list[tuple]:
             raise RdfXmlError("external entities are not resolved")
         reader.document(ET.fromstring(text))
     except (ET.ParseError, RdfXmlError, RecursionError) as exc:
-        return [(None,) * 7 + (str(exc)[:500],)]
+        return [(None,) * 7 + (str(exc),)]
     return [(*q, None) for q in reader.quads]
 
 

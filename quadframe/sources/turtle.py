@@ -351,7 +351,7 @@ def parse_document(doc: str, text: str, base: str | None = None, trig: bool | No
         return [(*q, None) for q in parser.parse()]
     except (TurtleError, RecursionError) as exc:
         done = parser.quads if parser is not None else []
-        return [(*q, None) for q in done] + [(None,) * 7 + (str(exc)[:500],)]
+        return [(*q, None) for q in done] + [(None,) * 7 + (str(exc),)]
 
 
 def _parse_batches(base: str | None):

@@ -81,16 +81,6 @@ def start_profile(quads: DataFrame, store: str, totals: str, checkpoint: str, bu
     return writer.start()
 
 
-def quad_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of quads in ``folder`` as a stream, a few files per batch."""
-    return (
-        spark.readStream.schema(QUAD_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
 def incremental_profile(quads: DataFrame, run: str, buckets: int = 64) -> DataFrame:
     """Process everything the quad stream holds now and return the current totals."""
     run = run.rstrip("/")

@@ -108,16 +108,6 @@ def start_ingest(lines: DataFrame, graph_map: DataFrame, table: str, errors: str
     return writer.start()
 
 
-def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``(file, line_no, line)`` in ``folder`` as a stream, a few files per batch."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
 def ingest_stream(lines: DataFrame, graph_map: DataFrame, table: str, errors: str, checkpoint: str) -> DataFrame:
     """Ingest everything the stream holds now, wait for it, and return the quad table."""
     query = start_ingest(lines, graph_map, table, errors, checkpoint, available_now=True)

@@ -5,6 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """``<root>/<name>.parquet`` as a stream of its files, be it one file or a folder of parts.
+
+    The last letter stands in brackets, which makes the path a pattern: a
+    stream takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """Path, size and time of every file of a table, as one text that changes whenever the table does."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(found))

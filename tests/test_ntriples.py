@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from ntparse import parse_line
 from quadframe import jobs
+from quadframe.functions.terms import quad_line
 from quadframe.plans.export import ntriples_serialize
 from quadframe.sources import ntriples as nt
 
@@ -87,3 +88,25 @@ def test_serialised_lines_parse_back(spark):
     df = spark.createDataFrame([("f", i, r.line) for i, r in enumerate(lines)], "file string, line_no bigint, line string")
     back = nt.parse_lines(df).filter(F.col("status") == "statement").count()
     assert back == len(lines)
+
+
+def test_lines_that_only_look_like_statements_or_errors(spark):
+    # Made-up lines with control characters, impossible escapes and rare labels.
+    good = {
+        '_:a:b <http://p/p> _:\u0915\u093f .': ("_:a:b", "_:\u0915\u093f"),
+        '<http://a/a> <http://p/p> "x" .\u2028': None,
+        '<http://a/a> <http://p/p> "\\U0001F389" .': ("http://a/a", "\U0001F389"),
+    }
+    bad = ["\u0002made up", '<http://a/a> <http://p/p> "\\UFFFFFFFF" .', '<http://a/a> <http://p/p> "\\uD800" .']
+    lines = [*good, *bad, "# a comment \u2028 that goes on"]
+    rows = spark.createDataFrame([("d/x.nt", k, line) for k, line in enumerate(lines)], "file string, line_no bigint, line string")
+    parsed = {r.line_no: (r.s, r.o) for r in nt.parse_ntriples(rows).collect()}
+    assert parsed == {k: terms for k, terms in enumerate(good.values()) if terms}
+    assert {r.line_no for r in nt.ntriples_errors(rows).collect()} == {1, 3, 4, 5}
+
+
+def test_forbidden_characters_of_iris_parse_back(spark):
+    iris = ["http://a/>x", "http://a/ {b}|\\^`\"<", "http://a/é"]
+    quads = spark.createDataFrame([(iri, iri, iri, "iri", "", "") for iri in iris], "s string, p string, o string, o_kind string, o_datatype string, o_lang string")
+    lines = quads.select(F.lit("d/x.nt").alias("file"), F.monotonically_increasing_id().alias("line_no"), quad_line().alias("line"))
+    assert {(r.s, r.p, r.o) for r in nt.parse_ntriples(lines).collect()} == {(iri, iri, iri) for iri in iris}

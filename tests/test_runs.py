@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ntparse import parse_line
 from quadframe.plans import convert, load_run, release, statistics_run
 from quadframe.plans.loading import loaded_quads
+from quadframe.tables import stream_table, table_version
 from quadframe.streaming import incremental, ingest
 
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
@@ -91,14 +92,14 @@ def test_stream_equals_batch_and_resumes_without_duplicates(spark, lines, graph_
                                                             prune_graphs):
     # 0 makes every batch name too many graphs, so the table scan is not narrowed to them.
     monkeypatch.setattr(ingest, "PRUNE_GRAPHS", prune_graphs)
-    src = tmp_path / "incoming"
+    src = tmp_path / "incoming.parquet"
     first, second = LINES[:6], LINES[6:] + LINES[:2]
     _drop_in(spark, first, LINE_SCHEMA, tmp_path / "stage1", src / "a.parquet")
     run = tmp_path / "stream"
     args = (graph_map, str(run / "quads"), str(run / "errors"), str(run / "ck"))
-    ingest.ingest_stream(ingest.line_stream(spark, str(src), "*.parquet"), *args)
+    ingest.ingest_stream(stream_table(spark, str(tmp_path), "incoming", ingest.LINE_SCHEMA, 1), *args)
     _drop_in(spark, second, LINE_SCHEMA, tmp_path / "stage2", src / "b.parquet")
-    got = ingest.ingest_stream(ingest.line_stream(spark, str(src), "*.parquet"), *args)
+    got = ingest.ingest_stream(stream_table(spark, str(tmp_path), "incoming", ingest.LINE_SCHEMA, 1), *args)
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows)), "a restarted stream adds no duplicates"
     batch = {tuple(r) for r in loaded_quads(lines, graph_map).collect()}
@@ -113,10 +114,10 @@ def test_incremental_totals_equal_batch(spark, tmp_path):
         ("e", "g1", "s1", "p", "o1", "iri", "", ""), ("d", "g1", "s2", "p", "o1", "literal", "x", ""),
         ("d", "g2", "s1", "p", "o", "literal", "x", "en"), ("d", "g2", "s3", "p", "o", "literal", "x", ""),
     ]
-    src = tmp_path / "quads"
+    src = tmp_path / "quads.parquet"
     for k, part in enumerate((rows[:3], rows[3:5], rows[5:] + rows[:1])):
         _drop_in(spark, part, QUAD_SCHEMA, tmp_path / f"stage{k}", src / f"part{k}.parquet")
-    got = incremental.incremental_profile(incremental.quad_stream(spark, str(src)), str(tmp_path / "run"), buckets=4)
+    got = incremental.incremental_profile(stream_table(spark, str(tmp_path), "quads", incremental.QUAD_SCHEMA, 2), str(tmp_path / "run"), buckets=4)
     assert {tuple(r) for r in got.collect()} == {("g1", 2, 2, 2), ("g2", 2, 2, 2)}
 
 
@@ -216,3 +217,26 @@ def test_lines_to_class_relation_counts(spark, lines, graph_map):
     from quadframe.plans.loading import quads_from_lines
     got = [tuple(r) for r in profile.class_relation_counts(quads_from_lines(lines, graph_map)).collect()]
     assert got == [("http://g/one", "http://x/C", "http://x/p", "http://x/D", 1)]
+
+
+def test_equal_stems_and_literals_like_labels(spark, graph_map, tmp_path):
+    lines = spark.createDataFrame(
+        [("d1/x.nt", 1, '<http://a/1> <http://p/p> "_:b0" .'), ("d1/x.nq", 1, "<http://a/2> <http://p/p> _:b0 .")], LINE_SCHEMA)
+    everything = spark.createDataFrame([("d1", 0, 0, "**", "http://g/one")], "dataset string, dataset_pos int, row_pos int, pattern string, graph string")
+    objects = {r.o_kind: r.o for r in loaded_quads(lines, everything).collect()}
+    assert objects["literal"] == "_:b0" and objects["bnode"] != "_:b0"
+    convert.convert_dataset(lines, everything, str(tmp_path / "out")).collect()
+    assert sorted(p.name for p in (tmp_path / "out" / "d1").iterdir() if p.suffix == ".gz") == ["x.nq.nt.gz", "x.nt.nt.gz"]
+
+
+def test_steps_compute_all_columns(spark):
+    failing = [("raise", lambda df, _: df.withColumn("x", F.raise_error(F.lit("made up\nfor the test"))))]
+    outcome = release.apply_steps(spark.range(3).toDF("id"), failing, {})[1].collect()
+    assert [(r.status, "for the test" in r.message) for r in outcome] == [("failure", True)]
+
+
+def test_table_version_follows_the_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t.parquet"))
+    before = table_version(spark, str(tmp_path), "t")
+    spark.range(3).write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    assert before and before != table_version(spark, str(tmp_path), "t")

@@ -65,19 +65,16 @@ def test_read_compressed_routes_every_codec(spark, tmp_path):
     text = ("\n".join(LINES) + "\n").encode()
     bgzf = gzip.compress(text[:20], mtime=0) + gzip.compress(text[20:], mtime=0)
     encoded = {"a.nt": text, "b.nt.gz": gzip.compress(text), "c.nt.bz2": bz2.compress(text),
-               "d.nt.xz": lzma.compress(text), "e.nt.bgz": bgzf, "f.nt": text.replace(b"\n", b"\r\n")}
+               "d.nt.xz": lzma.compress(text), "e.nt.bgz": bgzf, "f.nt": text.replace(b"\n", b"\r\n"),
+               "_hidden.nt": text, ".dot/g[1].nt.gz": gzip.compress(text)}
     for name, data in encoded.items():
         _write(tmp_path / "in" / name, data)
     _write(tmp_path / "in" / "empty.nt", b"")
     want = {i + 1: line for i, line in enumerate(LINES)}
-    for limit in (None, 0):
-        rows = files.read_compressed(spark, str(tmp_path / "in"), native_max_bytes=limit).collect()
-        got = {}
-        for r in rows:
-            got.setdefault(r.file, {})[r.line_no] = r.line
-        assert set(got) == set(encoded)
-        for name in encoded:
-            assert got[name] == want, (name, limit)
+    got = {}
+    for r in files.read_compressed(spark, str(tmp_path / "in")).collect():
+        got.setdefault(r.file, {})[r.line_no] = r.line
+    assert got == dict.fromkeys(encoded, want)
 
 
 def test_lines_are_numbered_across_many_splits(spark, tmp_path):
