@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadframe.session import materialize
+from quadframe.session import checked_broadcast, materialize
 
 BINS = 1024
 SIZE_STEP = 4
@@ -131,7 +131,7 @@ def _rounded(rows: DataFrame) -> DataFrame:
     for level in sorted((row.level for row in wanted.select("level").distinct().collect()), reverse=True):
         here = wanted.where(F.col("level") == level).drop("level")
         limit = owed.join(here, "place", "left").select("place", "owed", (F.col("owed") + F.coalesce("wanted", F.lit(0.0))).alias("limit"))
-        taken = summed.where((F.col("level") == level) & (F.col("part") > 0)).join(limit, "place").where("middle <= limit")
+        taken = summed.where((F.col("level") == level) & (F.col("part") > 0)).join(checked_broadcast(limit), "place").where("middle <= limit")
         sums = taken.groupBy("place").agg(F.sum("size").alias("taken"))
         owed = limit.join(sums, "place", "left").select("place", "limit", (F.col("limit") - F.coalesce("taken", F.lit(0))).alias("owed"))
         owed = materialize(owed)
