@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadframe.operators import inventory, joins, loads, profile, quads as q, releases, scope, versions, void
+from quadframe.operators import dumps, inventory, joins, links, loads, locations, profile, quads as q, releases, scope, versions, void
 from quadframe.operators.loads import newest_snapshot
-from quadframe.plans import convert, export, fetch, load_run, loading, release, statistics_run
+from quadframe.plans import convert, export, fetch, load_run, loading, release, reload, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
@@ -156,6 +156,10 @@ def dataset_vocabulary(spark, root):
     return scope.dataset_vocabulary(_quads(spark, root), read_table(spark, root, "graph_map"))
 
 
+def dataset_links(spark, root):
+    return links.dataset_links(_quads(spark, root), read_table(spark, root, "graph_map"))
+
+
 def void_node_ids(spark, root):
     return void.void_node_ids(_quads(spark, root), VOID_NS)
 
@@ -261,6 +265,11 @@ def interpolate_locations(spark, root):
     return inventory.interpolate_locations(read_table(spark, root, "fetch_locations"))
 
 
+def resolve_locations(spark, root):
+    return locations.resolve_locations(read_table(spark, root, "fetch_locations"), read_table(spark, root, "fetch_parameters"),
+                                       read_table(spark, root, "remote_listings"))
+
+
 def sync_plan(spark, root):
     return inventory.sync_plan(read_table(spark, root, "dataset_files"), read_table(spark, root, "dataset_versions"))
 
@@ -371,6 +380,28 @@ def load_endpoint(spark, root):
     )
 
 
+def _dump_tables(spark, root):
+    return [read_table(spark, root, name) for name in ("dump_lines", "graph_map", "endpoint_datasets")]
+
+
+def load_endpoint_rerun(spark, root):
+    run = work_dir(spark, "load_endpoint_rerun")
+    return reload.load_twice(*_dump_tables(spark, root), read_table(spark, root, "dump_manifests"), run, f"{run}/quads", AS_OF, DEFAULT_ENDPOINT)
+
+
+def reload_endpoint(spark, root):
+    run = work_dir(spark, "reload_endpoint")
+    return reload.reload_endpoint(*_dump_tables(spark, root), read_table(spark, root, "dump_manifests"), run, f"{run}/quads", AS_OF, DEFAULT_ENDPOINT)
+
+
+def build_release(spark, root):
+    return reload.build_release(*_dump_tables(spark, root), read_table(spark, root, "release_stats"), work_dir(spark, "build_release"), AS_OF, DEFAULT_ENDPOINT)
+
+
+def dump_delta(spark, root):
+    return dumps.dump_delta(read_table(spark, root, "dump_lines"))
+
+
 def convert_dataset(spark, root):
     return convert.convert_dataset(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
                                    work_dir(spark, "convert_dataset"))

@@ -78,9 +78,12 @@ def file_report(staged: DataFrame, targets: DataFrame) -> DataFrame:
 
 def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets: DataFrame,
                   load_manifests: DataFrame, run: str, table: str, as_of: dt.datetime,
-                  endpoint: str = "primary") -> DataFrame:
+                  endpoint: str = "primary", lists: DataFrame | None = None) -> DataFrame:
     """Load the endpoint's pending datasets into ``table`` and return the per-file report.
 
+    ``lists (dataset, files)`` gives the files that the load manifest names
+    for each loaded dataset; by default these are the loaded ones, once each.
+
     ``nt_lines`` is any ``(file, line_no, line)`` frame whose file paths start
     with the dataset folder, such as the line table or
     ``quadframe.sources.files.read_compressed`` over the datasets root.
@@ -123,8 +126,10 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
 
     snapshot = as_of.strftime("%Y%m%d")
     previous = newest_snapshot(load_manifests, endpoint).select("dataset_pos", "dataset", "files")
-    files = report.filter("dataset_loaded").groupBy("dataset").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    added = files.join(pending, "dataset").select("dataset_pos", "dataset", "files")
+    if lists is None:
+        lists = report.groupBy("dataset").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    failed = report.filter("not dataset_loaded").select("dataset")
+    added = lists.join(failed, "dataset", "left_anti").join(pending, "dataset").select("dataset_pos", "dataset", "files")
     manifest = previous.unionByName(added).select(
         F.lit(endpoint).alias("endpoint"), F.lit(snapshot).alias("snapshot"), "dataset_pos", "dataset", "files")
     manifest.orderBy("dataset_pos").coalesce(1).write.mode("errorifexists").parquet(

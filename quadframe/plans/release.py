@@ -78,9 +78,13 @@ def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, release: str,
                     steps: Sequence[tuple[str, ReleaseStep]] = (), now: dt.datetime | None = None,
-                    partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+                    partition_by: Mapping[str, Sequence[str]] | None = None,
+                    present: Mapping[str, tuple[str, int]] | None = None) -> DataFrame:
     """Write ``tables`` as release ``release`` under ``root``, run ``steps``, then make it current.
 
+    ``present`` names tables that were written before, with their path and
+    number of rows; they become part of the release where they are.
+
     Returns one row per table and per step: ``(kind, name, rows, status,
     message, current)`` where ``current`` is the release current afterwards.
     """
@@ -96,6 +100,9 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], root:
         writer.parquet(target)
         written[name] = target
     counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
+    for name, (path, n) in (present or {}).items():
+        written[name] = path
+        counts.append((name, n))
     manifest = spark.createDataFrame(
         [(release, name, n, written[name]) for name, n in counts],
         "release string, name string, rows bigint, path string",
