@@ -245,7 +245,7 @@ def union_graph_profile(quads: DataFrame) -> DataFrame:
     Statements keep one row per graph they are in; a node's classes come
     from every remaining graph.
     """
-    merged = union_graph(unique_quads(quads))
+    merged = materialize(union_graph(unique_quads(quads)))
     return graph_profile(merged, merged)
 
 
