@@ -17,6 +17,7 @@ LEAD = 64
 PRIME = np.uint64(2_147_483_647)
 BASES = (np.uint64(911_382_323), np.uint64(1_972_663_471))
 BUFFER = 8 << 20
+ROWS = 1 << 16
 
 
 def table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -93,8 +94,8 @@ def block_characters(text: np.ndarray, starts: np.ndarray, length: int, parts: i
             step *= 2
         sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(text * powers[1:] % PRIME, out=sums[1:])
-        sums %= PRIME
-        # Bring every block to the same power, that of the end of the text.
+        sums = sums % PRIME * np.uint64(pow(int(base), -len(text), int(PRIME))) % PRIME
+        # Bring every block to the same power, so that fingerprints of different texts compare.
         for part in range(parts):
             begin = starts + part * size
             end = starts + length if part == parts - 1 else begin + size
@@ -163,7 +164,27 @@ def repeated_starts(slices: DataFrame, length: int) -> DataFrame:
     return slices.mapInArrow(run, "content binary, begin bigint, end bigint")
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def repeated_singly(slices: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_starts`` finds, by counting fingerprints of single strings; no task needs to hold a lead's slices."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                starts = np.arange(row["strings"])
+                prints = block_characters(np.frombuffer(row["body"], np.uint8), starts, length).astype(np.int64)
+                for at in range(0, len(starts), ROWS):
+                    part = starts[at : at + ROWS]
+                    columns = [pa.array([row[name]] * len(part), kind) for name, kind in (("content", pa.binary()), ("copies", pa.int64()))]
+                    yield pa.RecordBatch.from_arrays(
+                        [*columns, pa.array(row["first"] + part), *map(pa.array, prints[at : at + ROWS].T)], ["content", "copies", "begin", "x", "y"]
+                    )
+
+    prints = slices.mapInArrow(run, "content binary, copies bigint, begin bigint, x bigint, y bigint")
+    repeated = prints.groupBy("x", "y").agg(F.sum("copies").alias("n")).where("n > 1")
+    return prints.join(repeated, ["x", "y"], "left_semi").select("content", "begin", (F.col("begin") + 1).alias("end"))
+
+
+def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, lead_bytes: int = BUFFER) -> DataFrame:
     """``docs`` without the bytes covered by any ``length``-byte string that also starts elsewhere.
 
     Texts count as UTF-8 bytes, and a null text as empty. Strings may
@@ -175,6 +196,9 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
     are left out. The others are range-partitioned by their leading bytes at
     sampled splitters, together with the strings they stand for, and sorted;
     equal strings then meet in one partition. Equal texts are compared once.
+    Where the strings of one lead take more than ``lead_bytes``, as those of
+    a passage that very many texts share, their fingerprints are counted by
+    Spark instead of sorted in one task; the result is the same.
 
     All rows and other columns stay. ``kept`` (binary) replaces the text, as
     a cut may split a character; ``n_bytes``, ``n_removed`` and ``n_spans``
@@ -196,9 +220,10 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
 
     found = rows.select("body").mapInArrow(sample, "lead bigint, times bigint, content binary, place bigint, first bigint, strings bigint")
     sampled = materialize(found.groupBy("lead", "times", "content", "place", "first", "strings").agg(F.count(F.lit(1)).alias("copies")))
-    twice = sampled.groupBy("lead").agg(F.sum(F.col("copies") * F.col("times")).alias("n")).where("n > 1")
-    wanted = sampled.join(twice, "lead", "left_semi").groupBy("content").agg(
-        F.collect_list(F.struct("place", "first", "strings", "copies")).alias("parts")
+    large = F.sum(F.col("strings") + length - 1) > lead_bytes
+    twice = sampled.groupBy("lead").agg(F.sum(F.col("copies") * F.col("times")).alias("n"), large.alias("large")).where("n > 1")
+    wanted = sampled.join(twice.drop("n"), "lead").groupBy("content").agg(
+        F.collect_list(F.struct("place", "first", "strings", "copies", "large")).alias("parts")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,17 +232,18 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
                 body = row["body"]
                 yield table(
                     [
-                        (body[x["place"] : x["place"] + LEAD], row["content"], x["first"], x["strings"], x["copies"], body[x["first"] : x["first"] + x["strings"] + length - 1])
+                        (body[x["place"] : x["place"] + LEAD], row["content"], x["first"], x["strings"], x["copies"], body[x["first"] : x["first"] + x["strings"] + length - 1], x["large"])
                         for x in row["parts"]
                     ],
-                    {"lead": pa.binary(), "content": pa.binary(), "first": pa.int64(), "strings": pa.int64(), "copies": pa.int64(), "body": pa.binary()},
+                    {"lead": pa.binary(), "content": pa.binary(), "first": pa.int64(), "strings": pa.int64(), "copies": pa.int64(), "body": pa.binary(), "large": pa.bool_()},
                 )
 
     texts = rows.select("body", F.unhex(F.md5("body")).alias("content"))
     one_each = texts.join(wanted, "content").groupBy("content").agg(F.first("body").alias("body"), F.first("parts").alias("parts"))
-    slices = one_each.mapInArrow(cut, "lead binary, content binary, first bigint, strings bigint, copies bigint, body binary")
-    ranges = slices.repartitionByRange("lead").sortWithinPartitions("lead")
-    runs = repeated_starts(ranges, length).groupBy("content").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("runs"))
+    slices = materialize(one_each.mapInArrow(cut, "lead binary, content binary, first bigint, strings bigint, copies bigint, body binary, large boolean"))
+    ranges = slices.where("not large").repartitionByRange("lead").sortWithinPartitions("lead")
+    found_runs = repeated_starts(ranges, length).unionByName(repeated_singly(slices.where("large"), length))
+    runs = found_runs.groupBy("content").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("runs"))
     runs = materialize(runs)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,13 +97,14 @@ def repeats(texts: list[bytes], length: int) -> list[tuple[int, bytes]]:
     return out
 
 
-def test_repeated_strings_agree_with_brute_force(spark):
+@pytest.mark.parametrize("lead_bytes", [0, 2_000, 8 << 20])
+def test_repeated_strings_agree_with_brute_force(spark, lead_bytes):
     rng = random.Random(2)
     passages = [" ".join(words(rng, 80)) + " é🎉" for _ in range(5)]
     texts = [" ".join(words(rng, 20)) + rng.choice(passages)[rng.randint(0, 99):] + " ".join(words(rng, 9)) for _ in range(40)]
     texts += ["a" * 900, "ab" * 300, "0123456789abc" * 40, "x" * 127, "y" * 128, "", None, passages[0], passages[0]]
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id bigint, text string, kept string")
-    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in without_repeats(docs, length=128).collect()}
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in without_repeats(docs, length=128, lead_bytes=lead_bytes).collect()}
     assert got == dict(enumerate(repeats([(t or "").encode() for t in texts], 128)))
     assert without_repeats(docs.limit(0)).count() == 0
 
