@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pyarrow.fs as pafs
 from pyspark.sql import functions as F
 
 from quadframe.plans import fetch
@@ -43,3 +45,12 @@ def test_fetch_run_summary(spark):
     assert (a.identical, a.decision, a.pruned) == (False, "promote", [])
     assert (b.due, b.version, b.decision) == (False, "20241215", "current")
     assert (e.due, e.version, e.decision, e.pruned) == (True, "20240301", "current", ["20240101"])
+
+
+def test_placed_files_keep_their_time_and_follow_changed_content(tmp_path):
+    source, target, disk = tmp_path / "remote.nt", tmp_path / "local" / "copy.nt", pafs.LocalFileSystem()
+    for content, seconds in (("old", 1_000_000), ("new", 2_000_000)):
+        source.write_text(content)
+        os.utime(source, (seconds, seconds))
+        assert fetch._place(disk, disk, str(source), str(target), link=False) == 3
+        assert (target.read_text(), target.stat().st_mtime) == (content, seconds)

@@ -140,6 +140,15 @@ def test_convert_checks_files_and_skips_converted(spark, lines, graph_map, tmp_p
     assert again == {"d1/a.nt": ("skipped", 4), "d1/sub/b.nq": ("skipped", 2), "d2/c.nt": ("failed", 0)}
 
 
+def test_outputs_of_a_stopped_conversion_are_made_again(spark, lines, graph_map, tmp_path):
+    left = tmp_path / "out" / "d1" / "a.0.nt.gz"
+    left.parent.mkdir(parents=True)
+    left.write_bytes(gzip.compress(b"made-up rest of a stopped run\n"))
+    got = {r.file: (r.status, r.triples) for r in convert.convert_dataset(lines, graph_map, str(tmp_path / "out"), max_lines=2).collect()}
+    assert got["d1/a.nt"] == ("converted", 4)
+    assert parse_line(gzip.open(left, "rt").readline().strip())[0] == "statement"
+
+
 def test_profile_endpoint_writes_stages_and_reuses_them(spark, tmp_path):
     quads = spark.createDataFrame([
         ("d1", "http://g/1", "http://x/a", T, "http://x/C", "iri", "", ""),
