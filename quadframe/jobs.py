@@ -421,7 +421,7 @@ def incremental_profile(spark, root):
     return incremental.incremental_profile(quads, work_dir(spark, "incremental_profile"))
 
 
-def fetch_dataset(spark, root):
+def fetch_plan(spark, root):
     return fetch.fetch_run(read_table(spark, root, "fetch_locations"), read_table(spark, root, "dataset_versions"),
                            read_table(spark, root, "dataset_files"), read_table(spark, root, "step_results"),
                            AS_OF, RETAIN_VERSIONS)

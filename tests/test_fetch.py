@@ -8,7 +8,7 @@ import os
 import pyarrow.fs as pafs
 from pyspark.sql import functions as F
 
-from quadframe.plans import fetch
+from quadframe.plans import fetch, fetch_groups
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=UTC)
@@ -54,3 +54,34 @@ def test_placed_files_keep_their_time_and_follow_changed_content(tmp_path):
         os.utime(source, (seconds, seconds))
         assert fetch._place(disk, disk, str(source), str(target), link=False) == 3
         assert (target.read_text(), target.stat().st_mtime) == (content, seconds)
+
+
+def test_fetch_groups_mirrors_what_is_due_and_decides(spark, tmp_path):
+    remote, local = tmp_path / "remote", tmp_path / "local"
+    entries = [("d", "20241101", "x.nt", "same", 1), ("d", "20241201", "x.nt", "same", 1), ("d", "20241201", "y.nt", "new", 2),
+               ("d", "20241201", "left.out", "-", 2), ("e", "20241101", "z.nt", "same", 1), ("e", "20241201", "z.nt", "same", 1)]
+    for dataset, version, path, text, day in entries:
+        file = (local if version == "20241101" else remote) / dataset / version / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (day * 86_400, day * 86_400))
+    files = spark.createDataFrame(
+        [(d, "", v, p, len(t), dt.datetime.fromtimestamp(day * 86_400, UTC), "") for d, v, p, t, day in entries],
+        "dataset string, group string, version string, path string, size bigint, mtime timestamp, md5 string")
+    versions = spark.createDataFrame(
+        [("d", "", "20241101", True, _ts("20241101")), ("e", "", "20241101", True, _ts("20241101")), ("late", "", "20241219", True, _ts("20241219"))],
+        "dataset string, group string, version string, is_latest boolean, updated_at timestamp")
+    locations = spark.createDataFrame(
+        [("d", None, ["https://h/%{v}/"], None, ["*.nt"], None, None), ("e", None, ["https://h/"], None, None, None, None),
+         ("late", None, ["https://h/"], None, None, None, None), ("open", None, ["https://h/%{none}/"], None, None, None, None)],
+        "dataset string, group string, url array<string>, output string, include array<string>, exclude array<string>, params array<struct<name:string,value:string>>")
+    parameters = spark.createDataFrame([("d", "v", "http://h/p/", None, r"^\d+$", None, "numerical", "desc")],
+        "dataset string, name string, url string, type string, match string, capture bigint, sort string, order string")
+    listings = spark.createDataFrame([("http://h/p/", "html", dt.datetime(2024, 2, 1), '<a href="7/">x</a>')],
+        "url string, kind string, fetched_at timestamp, body string")
+    got = fetch_groups.fetch_groups(locations, parameters, listings, versions, files, str(remote), str(local), str(tmp_path / "run"), AS_OF)
+    assert {r.dataset: (r.status, r.downloaded, r.reused, r.decision) for r in got.collect()} == {
+        "d": ("fetched", 1, 1, "promote"), "e": ("fetched", 0, 1, "identical"),
+        "late": ("skipped", None, None, None), "open": ("unresolved", None, None, None)}
+    assert sorted(p.name for p in (local / "d" / "20241201").iterdir() if p.suffix == ".nt") == ["x.nt", "y.nt"]
+    assert not (local / "d" / "20241201" / "left.out").exists()
