@@ -32,7 +32,9 @@ def unique_pages(remote_listings: DataFrame) -> DataFrame:
 
 def decode_entities(text: Column) -> Column:
     """Decode all HTML character references in one pass; unknown names stay as written."""
-    names = [F.lit(x) for name, char in html5.items() if name.endswith(";") for x in (name[:-1], char)]
+    # One literal for all names: a literal for each takes many seconds to plan.
+    listed = "\x01".join(f"{name[:-1]}\x02{char}" for name, char in html5.items() if name.endswith(";"))
+    names = F.str_to_map(F.lit(listed), F.lit("\x01"), F.lit("\x02"))
     refs = F.regexp_extract_all(text, F.lit(ENTITY_RE), 0)
 
     def char(ref):
@@ -40,7 +42,7 @@ def decode_entities(text: Column) -> Column:
         code = F.when(F.lower(F.substring(body, 1, 1)) == "x", F.conv(F.substring(body, 2, 8), 16, 16)).otherwise(
             F.conv(body, 10, 16))
         number = F.coalesce(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), F.lit("\uFFFD"))
-        return F.when(ref.startswith("&#"), number).otherwise(F.coalesce(F.try_element_at(F.create_map(*names), body), ref))
+        return F.when(ref.startswith("&#"), number).otherwise(F.coalesce(F.try_element_at(names, body), ref))
 
     decoded = interleave(F.split(text, ENTITY_RE, -1), F.transform(refs, char))
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
