@@ -7,18 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadframe.llm.proximity import Points, beam_search, build_graph, nearest_exactly
+from quadframe.llm.proximity import BATCH, Points, PrecisePoints, beam_search, build_graph, nearest_exactly
 from quadframe.llm.vectors import DEGREE, Shard, index_shards, search_shards, shard_count, usable
 from quadframe.session import materialize
 
 SLACK = 1.15
 PROBES = 256
 RECALL = 0.98
-
-
-def scaled(vectors: np.ndarray) -> np.ndarray:
-    """Vectors in single precision, scaled alike so that no square overflows; the order of distances stays."""
-    return (vectors / np.abs(vectors).max()).astype(np.float32)
+WIDEST = 64 * DEGREE
 
 
 def central(points: Points, queries: np.ndarray) -> np.ndarray:
@@ -26,19 +22,18 @@ def central(points: Points, queries: np.ndarray) -> np.ndarray:
     return np.zeros((len(queries), 1), np.int32)
 
 
-def audited_width(points: Points, links: np.ndarray, k: int) -> int:
-    """The beam width whose ``k`` nearest agree with brute force over the shard for nearly all of a probe set."""
+def audited_width(points: PrecisePoints, links: np.ndarray, k: int) -> int:
+    """The beam width that finds nearly all of the ``k + 1`` nearest of a probe set; above ``WIDEST`` where none does."""
     at = np.random.default_rng(1).permutation(points.n)[:PROBES]
     probes = points.vectors[at]
-    k = min(k + 1, points.n)
-    truth = nearest_exactly(points, probes, k)
-    width = 4 * DEGREE
-    while width < points.n:
-        found, _ = beam_search(points, links, probes, central(points, probes), width)
-        if (found[:, :k, None] == truth[:, None, :]).any(axis=1).mean() >= RECALL:
+    _, truth = nearest_exactly(points, np.arange(points.n), probes, k + 1)
+    width = max(4 * DEGREE, k + 1)
+    while width <= WIDEST:
+        _, away = beam_search(points, links, probes, central(points, probes), width)
+        if (away[:, : truth.shape[1]] <= truth[:, -1:] * (1 + 1e-12)).mean() >= RECALL:
             break
         width *= 2
-    return max(width, k)
+    return width
 
 
 def nearest_vectors(
@@ -50,7 +45,8 @@ def nearest_vectors(
     Each shard gets one directed graph: greedy searches propose neighbours
     of a vector, and relaxed distance pruning keeps the diverse ones. Each
     query searches every shard with the beam width that the shard's audit
-    against brute force found. Of equal candidates only the ``k + 1`` with
+    against brute force found; a shard whose graph fails the audit at every
+    width is compared with the queries as a whole. Of equal candidates only the ``k + 1`` with
     the smallest ids are carried along, since no more can be in a result.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the
@@ -72,19 +68,23 @@ def nearest_vectors(
     shards = shard_count(distinct.count(), shard_rows, least_shards)
 
     def build(data: np.ndarray) -> tuple[np.ndarray, int]:
-        points = Points(scaled(data))
+        points = PrecisePoints(data)
         links = build_graph(points, lambda q: central(points, q), DEGREE, 3 * DEGREE, SLACK)
         return links, audited_width(points, links, k)
 
     def search(shard: Shard, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
-        top = np.abs(shard.vectors).max()
-        points, wanted = Points(scaled(shard.vectors)), (vectors / top).astype(np.float32)
-        found, _ = beam_search(points, shard.links[0], wanted, central(points, wanted), shard.width)
-        found = found[:, : k + 1]
-        row, place = np.nonzero(found < points.n)
-        node = found[row, place]
-        away = shard.vectors[node] - vectors[row]
-        return pd.DataFrame({"query_id": ids[row], "first": shard.ids[node], "score": np.sqrt(np.einsum("ij,ij->i", away, away))})
+        points, named, out = PrecisePoints(shard.vectors), np.append(shard.ids, 0), []
+        for at in range(0, len(ids), BATCH):
+            asked = vectors[at : at + BATCH]
+            if shard.width > WIDEST:
+                found, away = nearest_exactly(points, shard.ids, asked, k + 1)
+            else:
+                found, away = beam_search(points, shard.links[0], asked, central(points, asked), shard.width)
+            order = np.lexsort((named[found], away))[:, : k + 1]
+            found, away = np.take_along_axis(found, order, 1), np.take_along_axis(away, order, 1)
+            row, place = np.nonzero(found < points.n)
+            out.append(pd.DataFrame({"query_id": ids[at + row], "first": shard.ids[found[row, place]], "score": away[row, place]}))
+        return pd.concat(out)
 
     index = index_shards(distinct, shards, build)
     found = search_shards(index, asked, shards, block_rows, search, "query_id bigint, first bigint, score double")

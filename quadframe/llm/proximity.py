@@ -11,15 +11,16 @@ from __future__ import annotations
 import numpy as np
 
 BATCH = 256
+BLOCK = 32
 
 
 class Points:
     """Vectors with what distance keys need; the last row is padding that is never near anything."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, precision: type = np.float32):
         n, dim = vectors.shape
         self.n = n
-        self.vectors = np.zeros((n + 1, dim), np.float32)
+        self.vectors = np.zeros((n + 1, dim), precision)
         self.vectors[:n] = vectors
         self.half = np.einsum("ij,ij->i", self.vectors, self.vectors) / 2
         self.half[n] = np.inf
@@ -29,6 +30,33 @@ class Points:
         return self.half[ids] - np.matmul(self.vectors[ids], queries[:, :, None])[:, :, 0]
 
 
+def distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Euclidean distances along the last axis; where squares overflow or vanish, differences are scaled first."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        away = vectors - others
+        squares = np.einsum("...i,...i->...", away, away)
+        out = np.sqrt(squares)
+        odd = ~((squares > 1e-280) & (squares < 1e280))
+        if odd.any():
+            rest = away[odd]
+            top = np.abs(rest).max(axis=-1)
+            rest = rest / np.where(top > 0, top, 1)[:, None]
+            out[odd] = np.where(np.isfinite(top), top * np.sqrt(np.einsum("ij,ij->i", rest, rest)), np.inf)
+    return out
+
+
+class PrecisePoints(Points):
+    """Vectors in double precision; their keys are distances taken from differences, which near copies keep apart."""
+
+    def __init__(self, vectors: np.ndarray):
+        with np.errstate(over="ignore"):
+            super().__init__(vectors, np.float64)
+
+    def keys(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        away = np.minimum(distances(self.vectors[ids], queries[:, None]), np.finfo(np.float64).max)
+        return np.where(ids == self.n, np.inf, away)
+
+
 def beam_search(
     points: Points, links: np.ndarray, queries: np.ndarray, starts: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +67,8 @@ def beam_search(
     entry nodes of each query. Unused places hold ``points.n``.
     """
     found = np.full((len(queries), width), points.n, np.int32)
-    found_keys = np.full((len(queries), width), np.inf, np.float32)
+    precision = points.vectors.dtype
+    found_keys = np.full((len(queries), width), np.inf, precision)
     for at in range(0, len(queries), BATCH):
         q = queries[at : at + BATCH]
         rows = np.arange(len(q))
@@ -47,7 +76,7 @@ def beam_search(
         first = np.sort(starts[at : at + BATCH][:, :width], axis=1)
         first[:, 1:][first[:, 1:] == first[:, :-1]] = points.n
         ids[:, : first.shape[1]] = first
-        keys = np.full(ids.shape, np.inf, np.float32)
+        keys = np.full(ids.shape, np.inf, precision)
         keys[:, : first.shape[1]] = points.keys(q, first)
         waiting = np.isfinite(keys)
         seen = np.zeros((len(q), points.n + 1), bool)
@@ -90,13 +119,15 @@ def prune(points: Points, owners: np.ndarray, candidates: np.ndarray, degree: in
     candidates = np.sort(candidates, axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = n
     candidates[candidates == owners[:, None]] = n
-    own = points.vectors[owners]
-    distance = 2 * (points.keys(own, candidates) + points.half[owners][:, None])
-    order = np.argsort(distance, axis=1)
-    candidates, distance = np.take_along_axis(candidates, order, 1), np.take_along_axis(distance, order, 1)
-    vectors = points.vectors[candidates]
-    half = np.where(candidates == n, 0, points.half[candidates])
-    between = 2 * (half[:, :, None] + half[:, None, :] - np.matmul(vectors, vectors.transpose(0, 2, 1)))
+    # Seen from the owner, so that rounding is small beside the distances compared.
+    with np.errstate(over="ignore", invalid="ignore"):
+        away = points.vectors[candidates] - points.vectors[owners][:, None]
+        squares = np.einsum("ijk,ijk->ij", away, away)
+        distance = np.where(candidates == n, np.inf, squares)
+        order = np.argsort(distance, axis=1)
+        candidates, distance, squares = (np.take_along_axis(x, order, 1) for x in (candidates, distance, squares))
+        away = np.take_along_axis(away, order[:, :, None], 1)
+        between = squares[:, :, None] + squares[:, None, :] - 2 * np.matmul(away, away.transpose(0, 2, 1))
     ruled_out = ~np.isfinite(distance)
     kept = np.zeros(candidates.shape, bool)
     for k in range(candidates.shape[1]):
@@ -126,7 +157,8 @@ def build_graph(points: Points, entries, degree: int, width: int, slack: float,
         peers = np.full((len(batch), min(len(batch), degree)), points.n, np.int32)
         for at in range(0, len(batch), BATCH):
             part = slice(at, at + BATCH)
-            keys = points.half[batch] - own[part] @ own.T
+            with np.errstate(over="ignore", invalid="ignore"):
+                keys = points.half[batch] - own[part] @ own.T
             peers[part] = batch[np.argpartition(keys, peers.shape[1] - 1, axis=1)[:, : peers.shape[1]]]
         if done:
             near, _ = beam_search(points, links, own, entries(own), width)
@@ -159,8 +191,26 @@ def link_back(points: Points, links: np.ndarray, batch: np.ndarray, slack: float
         links[owners[part]] = prune(points, owners[part], both, degree, slack)
 
 
-def nearest_exactly(points: Points, queries: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest nodes of each query by comparing it with every vector; used to audit recall."""
-    keys = points.half[: points.n] - queries.astype(np.float32) @ points.vectors[: points.n].T
+def nearest_exactly(points: PrecisePoints, ids: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` nearest nodes of each query among all, with their distances, ties in order of ``ids``.
+
+    Dot products rule out the nodes that are farther by more than rounding
+    can explain; the differences of all others decide.
+    """
+    vectors, half = points.vectors[: points.n], points.half[: points.n]
     count = min(count, points.n)
-    return np.argpartition(keys, count - 1, axis=1)[:, :count]
+    found, away = np.empty((len(queries), count), np.int32), np.empty((len(queries), count))
+    rounding = 4 * (vectors.shape[1] + 4) * np.finfo(np.float64).eps
+    for at in range(0, len(queries), BLOCK):
+        part = queries[at : at + BLOCK]
+        with np.errstate(over="ignore", invalid="ignore"):
+            own = np.einsum("ij,ij->i", part, part)[:, None] / 2
+            keys, doubt = half - part @ vectors.T, rounding * (half + own) + 1e-280
+            most = np.partition(keys + doubt, count - 1, axis=1)[:, count - 1]
+            near = ~(keys - doubt > most[:, None])
+        for row, query in enumerate(part):
+            nodes = np.flatnonzero(near[row])
+            apart = distances(vectors[nodes], query)
+            order = np.lexsort((ids[nodes], apart))[:count]
+            found[at + row], away[at + row] = nodes[order], apart[order]
+    return found, away

@@ -53,6 +53,16 @@ def test_nearest_vectors_agree_with_brute_force(vectors):
     assert nearest_vectors(rows.limit(0), rows).count() == 0
 
 
+def test_nearest_vectors_tell_near_copies_apart(spark):
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=32) + 1e-5 * rng.normal(size=(900, 32))
+    data[5] = 1e22
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(rows.where("vec_id % 20 = 0"), rows, least_shards=3).collect()}
+    true = {(q, int(k)) for q in range(0, 900, 20) for k in np.argsort(((data - data[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found) == len(true) and len(found & true) >= 0.95 * len(true)
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(5, k) for k in range(1000, 1300)]
