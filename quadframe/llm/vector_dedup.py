@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.llm.components import connected_components
-from quadframe.llm.proximity import Points, beam_search, build_graph
+from quadframe.llm.proximity import BATCH, BLOCK, Points, beam_search, build_graph
 from quadframe.llm.vectors import DEGREE, Shard, index_shards, search_shards, shard_count, unit_rows, usable
 from quadframe.session import materialize
 
 LAYER_RATIO = 24
 PROBES = 512
 PROBE_RECALL = 0.995
+WIDEST = 16 * DEGREE
 
 
 def layer_sizes(n: int) -> list[int]:
@@ -33,7 +36,7 @@ class SmallWorld:
     """
 
     def __init__(self, unit: np.ndarray, layers: np.ndarray | None = None):
-        self.points, self.layers = Points(unit), [] if layers is None else list(layers)
+        self.unit, self.points, self.layers = unit, Points(unit), [] if layers is None else list(layers)
         if layers is None:
             for size in layer_sizes(len(unit)):
                 above = list(self.layers)
@@ -50,23 +53,32 @@ class SmallWorld:
         queries = queries.astype(np.float32)
         return beam_search(self.points, self.layers[-1], queries, self.entries(queries, self.layers[:-1]), width)[0]
 
-    def linked(self, queries: np.ndarray, min_cosine: float, width: int) -> list[np.ndarray]:
-        """For each query the nodes with about ``min_cosine`` or more; a beam full of them is searched again, twice as wide."""
-        out: list[np.ndarray] = [np.empty(0, int)] * len(queries)
-        rows = np.arange(len(queries))
-        while len(rows):
-            found = self.search(queries[rows], width)
-            cosines = np.einsum("ijk,ik->ij", self.points.vectors[found], queries[rows].astype(np.float32))
-            near = (cosines >= min_cosine - 1e-5) & (found < self.points.n)
-            for row, ids, ok in zip(rows, found, near, strict=True):
-                out[row] = ids[ok]
-            rows = rows[near.all(axis=1) & (width < self.points.n)]
-            width *= 2
-        return out
+    def linked(self, queries: np.ndarray, min_cosine: float, width: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The place of each query with all nodes found that have a cosine of at least ``min_cosine``.
+
+        A beam full of links is searched again, twice as wide. Queries whose
+        links fill the widest beam are compared with every node, a few at a
+        time, so that memory does not grow with a group of near vectors.
+        """
+        for at in range(0, len(queries), BATCH):
+            rows, beam = np.arange(at, min(at + BATCH, len(queries))), width
+            while len(rows) and beam <= WIDEST:
+                found = self.search(queries[rows], beam)
+                cosines = np.einsum("ijk,ik->ij", self.points.vectors[found], queries[rows].astype(np.float32))
+                near = (cosines >= min_cosine - 1e-5) & (found < self.points.n)
+                full = near.all(axis=1)
+                for row, ids, ok in zip(rows[~full], found[~full], near[~full], strict=True):
+                    ids = ids[ok]
+                    yield row, ids[self.unit[ids] @ queries[row] >= min_cosine]
+                rows, beam = rows[full], 2 * beam
+            for first in range(0, len(rows), BLOCK):
+                part = rows[first : first + BLOCK]
+                for row, cosines in zip(part, queries[part] @ self.unit.T, strict=True):
+                    yield row, np.flatnonzero(cosines >= min_cosine)
 
 
 def audited_width(graph: SmallWorld, unit: np.ndarray, min_cosine: float) -> int:
-    """The beam width that finds links at the very threshold.
+    """The beam width that finds links at the very threshold; above ``WIDEST`` where none does.
 
     Each probe is a vector of the shard turned away until its cosine with
     the original is ``min_cosine``: the original is then a link that a
@@ -79,32 +91,25 @@ def audited_width(graph: SmallWorld, unit: np.ndarray, min_cosine: float) -> int
     away /= np.maximum(np.linalg.norm(away, axis=1), 1e-30)[:, None]
     probes = min_cosine * unit[at] + np.sqrt(1 - min_cosine**2) * away
     width = DEGREE
-    while width < len(unit):
-        links = graph.linked(probes, min_cosine, width)
-        if np.mean([node in ids for node, ids in zip(at, links, strict=True)]) >= PROBE_RECALL:
+    while width <= WIDEST:
+        if np.mean([at[row] in ids for row, ids in graph.linked(probes, min_cosine - 1e-9, width)]) >= PROBE_RECALL:
             break
         width *= 2
     return width
 
 
-def forest(queries: np.ndarray, links: list[np.ndarray]) -> list[np.ndarray]:
-    """Of each query's links those that connect something new; together they connect all that ``links`` does."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
+def joining(parts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Of the nodes that a query links to, one for each part not yet connected with the others.
 
-    out = []
-    for query, ids in zip(queries.tolist(), links, strict=True):
-        kept = []
-        for other in ids.tolist():
-            if (a := root(query)) != (b := root(other)):
-                parent[a] = b
-                kept.append(other)
-        out.append(np.array(kept, np.int64))
-    return out
+    ``parts`` names the part of each node and is updated: the links kept for
+    all queries together connect all that their links do.
+    """
+    own = parts[nodes]
+    if (own == own[:1]).all():
+        return nodes[:1]
+    names, first = np.unique(own, return_index=True)
+    parts[np.isin(parts, names)] = names[0]
+    return nodes[first]
 
 
 def near_duplicate_vectors(
@@ -116,7 +121,8 @@ def near_duplicate_vectors(
     Equal vectors are first collapsed into one. Each shard gets a layered
     small-world graph; every vector searches every shard with the beam width
     that the shard's audit found, and wider while its beam is full of links.
-    Cosines are confirmed on the original vectors. A task passes on link
+    Vectors with more links than the widest beam holds, and shards whose
+    graph fails the audit at every width, are compared exactly. Cosines are confirmed on the original vectors. A task passes on link
     counts and a spanning forest, never all pairs of a group.
 
     Returns one row per distinct ``vec_id``: ``vec_id``, ``n_links`` (other
@@ -139,13 +145,12 @@ def near_duplicate_vectors(
         return np.stack(graph.layers), audited_width(graph, unit, min_cosine)
 
     def search(shard: Shard, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
-        unit, asked = unit_rows(shard.vectors), unit_rows(vectors)
-        links = SmallWorld(unit, shard.links).linked(asked, min_cosine, shard.width)
-        for k, found in enumerate(links):
-            links[k] = found[(unit[found] @ asked[k] >= min_cosine) & (shard.ids[found] != ids[k])]
-        counts = [shard.copies[found].sum() for found in links]
-        out = pd.DataFrame({"id": ids, "n_links": counts, "joins": forest(ids, [shard.ids[found] for found in links])})
-        return out[out["n_links"] > 0]
+        graph, parts, out = SmallWorld(unit_rows(shard.vectors), shard.links), np.arange(len(shard.ids)), []
+        for row, nodes in graph.linked(unit_rows(vectors), min_cosine, shard.width):
+            nodes = nodes[shard.ids[nodes] != ids[row]]
+            if len(nodes):
+                out.append((ids[row], shard.copies[nodes].sum(), shard.ids[joining(parts, nodes)]))
+        return pd.DataFrame(out, columns=["id", "n_links", "joins"])
 
     index = index_shards(distinct, shards, build)
     found = materialize(search_shards(index, distinct, shards, block_rows, search, "id bigint, n_links bigint, joins array<bigint>"))

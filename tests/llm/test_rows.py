@@ -11,7 +11,8 @@ from quadframe.llm.components import connected_components
 from quadframe.llm.mixing import mix_sources
 from quadframe.llm.nearest import nearest_vectors
 from quadframe.llm.url_filter import Rule, judge_urls
-from quadframe.llm.vector_dedup import near_duplicate_vectors
+from quadframe.llm.vector_dedup import WIDEST, SmallWorld, joining, near_duplicate_vectors
+from quadframe.llm.vectors import unit_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,20 @@ def test_duplicate_vectors_agree_with_all_pairs(vectors):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(1000, 1006))
 
 
+def test_large_groups_of_near_vectors_are_compared_in_blocks(monkeypatch):
+    rng = np.random.default_rng(4)
+    data = unit_rows(np.vstack([rng.normal(size=16) + 0.01 * rng.normal(size=(1500, 16)), rng.normal(size=(500, 16))]))
+    graph, widths = SmallWorld(data), []
+    search = graph.search
+    monkeypatch.setattr(graph, "search", lambda queries, width: widths.append(width) or search(queries, width))
+    parts, links = np.arange(len(data)), 0
+    for row, nodes in graph.linked(data, 0.95, 24):
+        assert set(nodes) == set(np.flatnonzero(data @ data[row] >= 0.95))
+        links += len(joining(parts, nodes))
+    assert max(widths) <= WIDEST and links < 2 * len(data)
+    assert len(set(parts[:1500])) == 1
+
+
 def test_nearest_vectors_agree_with_brute_force(vectors):
     data, rows = vectors
     got = nearest_vectors(rows.where("vec_id % 20 = 0"), rows, k=10, least_shards=3).collect()
