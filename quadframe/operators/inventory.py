@@ -180,20 +180,26 @@ def dated_versions(dataset_versions: DataFrame) -> DataFrame:
     return dataset_versions.filter(F.col("version").rlike(DATED_VERSION)).select(*VERSION_KEY).distinct()
 
 
-def _two_newest(versions: DataFrame) -> DataFrame:
-    """Per group with two or more versions: ``(dataset, group, newest, previous)``."""
+def _two_newest(versions: DataFrame, first: bool = False) -> DataFrame:
+    """Per group with two or more versions: ``(dataset, group, newest, previous)``.
+
+    With ``first``, groups with one version come too; their ``previous`` is null.
+    """
     ranked = versions.withColumn(
         "rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("version")))
     ).filter(F.col("rank") <= 2)
     return ranked.groupBy(*GROUP).agg(
         F.max(F.when(F.col("rank") == 1, F.col("version"))).alias("newest"),
         F.max(F.when(F.col("rank") == 2, F.col("version"))).alias("previous"),
-    ).filter(F.col("previous").isNotNull())
+    ).filter(F.col("previous").isNotNull() | F.lit(first))
 
 
-def sync_plan(dataset_files: DataFrame, dataset_versions: DataFrame) -> DataFrame:
-    """Each file of a group's newest version against the previous one: new, newer, unchanged or deleted."""
-    pairs = _two_newest(dated_versions(dataset_versions))
+def sync_plan(dataset_files: DataFrame, dataset_versions: DataFrame, first: bool = False) -> DataFrame:
+    """Each file of a group's newest version against the previous one: new, newer, unchanged or deleted.
+
+    With ``first``, all files of a group's only version are new.
+    """
+    pairs = _two_newest(dated_versions(dataset_versions), first)
     files = unique_files(dataset_files).select(*VERSION_KEY, "path", "mtime")
     remote = files.join(pairs.select(*GROUP, F.col("newest").alias("version")), list(VERSION_KEY)).select(
         *GROUP, "path", F.col("mtime").alias("remote_mtime"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 
 import pyarrow.fs as pafs
 from pyspark.sql import functions as F
@@ -85,3 +86,27 @@ def test_fetch_groups_mirrors_what_is_due_and_decides(spark, tmp_path):
         "late": ("skipped", None, None, None), "open": ("unresolved", None, None, None)}
     assert sorted(p.name for p in (local / "d" / "20241201").iterdir() if p.suffix == ".nt") == ["x.nt", "y.nt"]
     assert not (local / "d" / "20241201" / "left.out").exists()
+
+
+def test_first_versions_are_fetched_and_their_archives_expanded(spark, tmp_path):
+    remote, local = tmp_path / "remote", tmp_path / "local"
+    for dataset, member in (("new", "in/a.nt"), ("bad", "../a.nt")):
+        (remote / dataset / "20241201").mkdir(parents=True)
+        (remote / dataset / "20241201" / "x.nt").write_text("x")
+        with zipfile.ZipFile(remote / dataset / "20241201" / "z.zip", "w") as archive:
+            archive.writestr(member, "a")
+    files = spark.createDataFrame(
+        [(d, "", "20241201", p, 1, _ts("20241201"), "") for d in ("new", "bad") for p in ("x.nt", "z.zip")],
+        "dataset string, group string, version string, path string, size bigint, mtime timestamp, md5 string")
+    versions = spark.createDataFrame([], "dataset string, group string, version string, is_latest boolean, updated_at timestamp")
+    locations = spark.createDataFrame(
+        [(d, None, ["https://h/"], None, None, None, None) for d in ("new", "bad")],
+        "dataset string, group string, url array<string>, output string, include array<string>, exclude array<string>, params array<struct<name:string,value:string>>")
+    parameters = spark.createDataFrame([],
+        "dataset string, name string, url string, type string, match string, capture bigint, sort string, order string")
+    listings = spark.createDataFrame([], "url string, kind string, fetched_at timestamp, body string")
+    got = fetch_groups.fetch_groups(locations, parameters, listings, versions, files, str(remote), str(local), str(tmp_path / "run"), AS_OF)
+    assert {r.dataset: (r.status, r.downloaded, r.decision) for r in got.collect()} == {
+        "new": ("fetched", 2, "promote"), "bad": ("fetched", 2, "failure")}
+    assert (local / "new" / "20241201" / "z" / "in" / "a.nt").read_text() == "a"
+    assert (local / "new" / "20241201" / "x.nt").exists() and not (local / "bad" / "a.nt").exists()
