@@ -15,20 +15,38 @@ from quadframe.session import materialize
 from quadframe.tables import read_table
 
 
+ROW = "row_key"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, since ids can be missing or stand on several documents.
+
+    Keys are written before anything reads them twice.
+    """
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject, each with a key for the stages that follow."""
     values = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, values, score="_quality").where(F.col("_quality") >= MIN_QUALITY).drop("_quality")
+    return with_quality(docs, values, score="_quality").where(F.col("_quality") >= MIN_QUALITY).withColumn(ROW, F.monotonically_increasing_id()).drop("_quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; documents without an id stay.
 
-    Of repeated rows with one id, one stays.
+    Different texts that share an id are different documents. Of repeated
+    rows with one id, one stays.
     """
-    further = near_duplicate_documents(docs).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(further, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    docs = with_row_key(docs)
+    named = docs.where("doc_id is not null")
+    found = near_duplicate_documents(named, doc_id=ROW).select(F.col("doc_id").alias(ROW), "n_shingles", "component_id")
+    # Texts without words are in no group; they are repeated where id and text are equal.
+    bare = F.col("n_shingles") == 0
+    group = [F.when(~bare, F.col("component_id")).alias("part"), F.when(bare, F.col("doc_id")).alias("id"), F.when(bare, F.col("digest")).alias("text")]
+    first = found.join(named.select(ROW, "doc_id", F.md5(F.col("text").cast("binary")).alias("digest")), ROW).groupBy(*group).agg(F.min(F.struct("doc_id", ROW)).alias("first"))
+    further = found.select(ROW).join(first.select(f"first.{ROW}"), ROW, "left_anti")
+    return docs.join(further, ROW, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +56,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs.select("doc_id", "source", "text")).where("copies > 0").select("doc_id", "copies")
-    named = docs.join(copies.groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")), "doc_id")
-    return named.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    docs = with_row_key(docs)
+    mix = mix_sources(docs.select(ROW, "doc_id", "source", "text")).where("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
+    copies = docs.join(mix, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.select([name for name in docs.columns if name != ROW])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
