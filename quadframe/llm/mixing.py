@@ -66,6 +66,11 @@ def tilted(prior: Column, tilt: Column, most: float) -> Column:
     return most / (1 + F.exp(-tilt) / odds)
 
 
+def order_bin(order: Column) -> Column:
+    """Bins that follow ``order`` and stay small beyond 1 too, where rows thin out with the logarithm."""
+    return F.floor(F.when(order < 1, order).otherwise(1 + F.log2(order)) * BINS).cast("int")
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
     source: str = "source", text: str = "text", key: str = "doc_id", prior: str | None = None,
@@ -107,7 +112,7 @@ def mix_sources(
     level = F.floor(F.log(float(SIZE_STEP), F.greatest("size", F.lit(1)))).cast("int")
     order = F.col("chance") / F.greatest("part", F.lit(1e-12))
     rows = rated.withColumns({"whole": whole, "part": part, "level": level})
-    rows = materialize(rows.withColumns({"order": order, "bin": F.floor(F.least(order, F.lit(1.0)) * (BINS - 1)).cast("int")}))
+    rows = materialize(rows.withColumns({"order": order, "bin": order_bin(order)}))
     return _rounded(rows).select(
         "row.*", "size", "source_size", "target", "rate", F.least(F.col("whole") + F.col("extra"), F.lit(most)).cast("bigint").alias("copies")
     )
@@ -117,9 +122,11 @@ def _rounded(rows: DataFrame) -> DataFrame:
     """``rows`` with ``extra``, 1 for those that get one more copy.
 
     Words are summed up along ``order`` in two steps, over bins and inside a
-    bin, so that no task holds a whole source.
+    bin, so that no task holds a whole source. Rows with a whole rate have no
+    part in this.
     """
-    bins = rows.where("part > 0").groupBy("place", "level", "bin").agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("part")).alias("wanted"))
+    settled, rows = rows.where("part = 0"), rows.where("part > 0")
+    bins = rows.groupBy("place", "level", "bin").agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("part")).alias("wanted"))
     before = F.sum("words").over(Window.partitionBy("place", "level").orderBy("bin")) - F.col("words")
     starts = bins.select("place", "level", "bin", before.alias("before"))
     inside = Window.partitionBy("place", "level", "bin").orderBy("order", "chance").rowsBetween(Window.unboundedPreceding, 0)
@@ -131,11 +138,12 @@ def _rounded(rows: DataFrame) -> DataFrame:
     for level in sorted((row.level for row in wanted.select("level").distinct().collect()), reverse=True):
         here = wanted.where(F.col("level") == level).drop("level")
         limit = owed.join(here, "place", "left").select("place", "owed", (F.col("owed") + F.coalesce("wanted", F.lit(0.0))).alias("limit"))
-        taken = summed.where((F.col("level") == level) & (F.col("part") > 0)).join(checked_broadcast(limit), "place").where("middle <= limit")
+        taken = summed.where(F.col("level") == level).join(checked_broadcast(limit), "place").where("middle <= limit")
         sums = taken.groupBy("place").agg(F.sum("size").alias("taken"))
         owed = limit.join(sums, "place", "left").select("place", "limit", (F.col("limit") - F.coalesce("taken", F.lit(0))).alias("owed"))
         owed = materialize(owed)
         limits = limits.unionByName(owed.select("place", F.lit(level).alias("level"), "limit"))
         owed = owed.drop("limit")
-    extra = F.coalesce((F.col("part") > 0) & (F.col("middle") <= F.col("limit")), F.lit(False)).cast("int")
-    return summed.join(limits, ["place", "level"], "left").withColumn("extra", extra)
+    extra = F.coalesce(F.col("middle") <= F.col("limit"), F.lit(False)).cast("int")
+    rounded = summed.join(limits, ["place", "level"], "left").withColumn("extra", extra)
+    return rounded.unionByName(settled.withColumn("extra", F.lit(0)), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadframe.llm.chat import format_reply_trees, parse_turns, turn_chains, unescape
 from quadframe.llm.components import connected_components
-from quadframe.llm.mixing import mix_sources
+from quadframe.llm.mixing import mix_sources, order_bin
 from quadframe.llm.nearest import nearest_vectors
 from quadframe.llm.url_filter import Rule, judge_urls
 from quadframe.llm.vector_dedup import WIDEST, SmallWorld, joining, near_duplicate_vectors
@@ -135,3 +135,9 @@ def test_mix_meets_targets(spark):
     assert (abs(by_source.taken - by_source.target) <= by_source.largest / 2 + 1).all()
     again = mix_sources(docs).toPandas()
     assert dict(zip(mix.doc_id, mix.copies, strict=True)) == dict(zip(again.doc_id, again.copies, strict=True))
+
+
+def test_no_bin_of_a_mix_holds_a_large_share(spark):
+    rows = spark.range(20_000).select(F.explode(F.array(*map(F.lit, (0.9, 0.5, 0.001)))).alias("part"), ((F.col("id") + 0.5) / 20_000).alias("chance"))
+    bins = rows.groupBy("part", order_bin(F.col("chance") / F.col("part")).alias("bin")).count()
+    assert bins.agg(F.max("count")).first()[0] <= 100
