@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 LETTER = r"[^\W\d_]"
-WORDS_KEPT = 800_000
+# Words and pairs of pieces that a worker remembers (some 50 MB each), and rows that it encodes at once.
+WORDS_KEPT = 250_000
+ROWS = 500
 LONGEST_KEPT = 48
 
 
@@ -175,6 +178,13 @@ def codec_of(model: bytes) -> Codec:
     return Codec(model)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in smaller ones, so that no task holds the ids of many texts."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def with_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of every whole text in a further column ``ids``, begin and end ids included.
 
@@ -187,14 +197,14 @@ def with_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "toke
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
-        for batch in batches:
+        for batch in slices(batches):
             encoded = [codec.encode(x) for x in batch.column(text).to_pylist()]
             ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
             flat = np.concatenate([*encoded, np.empty(0, "<u4")]).astype(np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
 
-    return docs.mapInArrow(run, _with(docs, ids, "array<int>"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
 
 
 def with_text(docs: DataFrame, model: bytes, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -203,14 +213,10 @@ def with_text(docs: DataFrame, model: bytes, ids: str = "token_ids", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(ids)
             decoded = [codec.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else "" for row in column]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, text])
 
-    return docs.mapInArrow(run, _with(docs, text, "string"))
-
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(text, StringType())]))
 
-def _with(docs: DataFrame, column: str, kind: str) -> str:
-    fields = [f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in docs.schema.fields]
-    return ", ".join([*fields, f"{column} {kind}"])

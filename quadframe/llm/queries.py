@@ -6,9 +6,9 @@ import hashlib
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframe.llm.chat import format_reply_trees, parse_turns, turn_chains, unescape
@@ -16,11 +16,13 @@ from quadframe.llm.mixing import mix_sources
 from quadframe.llm.near_dedup import near_duplicate_documents
 from quadframe.llm.nearest import nearest_vectors
 from quadframe.llm.pii import find_pii
-from quadframe.llm.piece_codec import with_ids, with_text
+from quadframe.llm.piece_codec import codec_of
 from quadframe.llm.quality import fit_quality, with_quality
 from quadframe.llm.repeated_text import without_repeats
+from quadframe.llm.toxicity import fit_toxicity, with_toxicity
 from quadframe.llm.url_filter import Rule, judge_urls
 from quadframe.llm.vector_dedup import near_duplicate_vectors
+from quadframe.llm.whitening import whiten_vectors
 from quadframe.tables import read_table
 
 URL_RULES = [
@@ -31,6 +33,7 @@ URL_RULES = [
     Rule("block", "com", "/de/"),
 ]
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -45,19 +48,21 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of the ids of every document and of the text decoded from them."""
+    """Digests of the ids of every document and of the text decoded from them; a task holds one text's ids at a time."""
+    model = piece_model()
 
-    @F.pandas_udf("string")
-    def ids_digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest() for ids in rows])
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(model)
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                ids = codec.encode(text.as_py())
+                decoded = codec.decode(ids).encode("utf-8")
+                rows.append((doc_id.as_py(), len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]), preserve_index=False)
 
-    model = piece_model()
-    encoded = with_ids(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
-    return with_text(encoded, model).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return documents.mapInArrow(digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,15 +95,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is left out of learning: one in five, by a checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labels; the others are held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = lambda id_: F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 5 == 0, F.lit(False))
     known = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
     scored = with_quality(documents, fit_quality(documents, known))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from labelled examples among four fifths of the labels."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = with_toxicity(documents, fit_toxicity(documents, known))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"), "evidence"
+    )
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page judged by a list of allowed and blocked hosts and paths."""
     return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
@@ -119,3 +138,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicate_documents(read_table(spark, folder, "documents"), words=4)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings differ most, each scaled to variance 1."""
+    return whiten_vectors(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("bigint"))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from quadframe.session import materialize
@@ -266,7 +267,7 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, lead
             )
 
     full = rows.withColumn("content", F.unhex(F.md5("body"))).join(runs, "content", "left")
-    kind = rows.schema["row"].dataType.simpleString()
-    return full.select("row", "body", "runs").mapInArrow(remove, f"row {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint").select(
+    counts = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    return full.select("row", "body", "runs").mapInArrow(remove, StructType([rows.schema["row"], StructField("kept", BinaryType()), *counts])).select(
         "row.*", "kept", "n_bytes", "n_removed", "n_spans"
     )
