@@ -23,6 +23,8 @@ from quadframe.session import materialize
 POINTS = 8
 # Share of all variance below which a direction counts as flat.
 FLAT = 1e-12
+# Eigenvalues nearer to each other than this share of the matrix norm are taken out together.
+CLOSE = 1e-6
 PRECISE = 1e-13
 
 
@@ -61,63 +63,75 @@ def count_above(shape: tuple[np.ndarray, np.ndarray], shift: float) -> int:
     return count
 
 
-def cut_below(shape: tuple[np.ndarray, np.ndarray], high: float, wanted: int) -> tuple[float, int]:
-    """A value with ``wanted`` eigenvalues above it, or more where equal ones can't be parted, and their number.
+def intervals(shape: tuple[np.ndarray, np.ndarray], bound: float, wanted: int) -> list[tuple[float, float]]:
+    """Intervals, falling, around the ``wanted`` greatest eigenvalues.
 
-    The value lies midway between the eigenvalues on either side.
+    Each holds one eigenvalue, or several that lie closer together than
+    ``CLOSE``. All others are at least twice as far from its middle as its ends.
     """
 
     def eigenvalue(place: int) -> float:
-        low, top = 0.0, high
-        while top - low > 1e-12 * high:
-            middle = (low + top) / 2
-            low, top = (middle, top) if count_above(shape, middle) >= place else (low, middle)
+        low, high = 0.0, bound
+        while high - low > 1e-13 * bound:
+            middle = (low + high) / 2
+            low, high = (middle, high) if count_above(shape, middle) >= place else (low, middle)
         return low
 
-    last = eigenvalue(wanted)
-    while wanted < len(shape[0]):
-        following = eigenvalue(wanted + 1)
-        if last - following > 1e-9 * high:
-            return (last + following) / 2, wanted
-        last, wanted = following, wanted + 1
-    return last / 2, wanted
-
-
-def leading_components(covariance: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues, falling, and their unit eigenvectors as columns; flat directions are left out.
-
-    A quadrature over a circle around the wanted eigenvalues, with one
-    complex solve per point, filters a random block of vectors down to their
-    eigenspace. Rayleigh-Ritz takes the eigenvectors out of it. The block is
-    filtered again until as many are found as the inertia of the shifted
-    matrix says there are, and their residuals shrink no further.
+    out, above, first, last, place = [], 2 * bound, eigenvalue(1), eigenvalue(1), 1
+    while place <= wanted:
+        place += 1
+        following = eigenvalue(place) if place <= len(shape[0]) else 0.0
+        if last - following > CLOSE * bound or place > len(shape[0]):
+            margin = min(above - first, last - following) / 2
+            out.append((last - margin, first + margin))
+            above, first = last, following
+        elif place > wanted:
+            wanted += 1
+        last = following
+    return out
+
+
+def eigenspace(matrix: np.ndarray, low: float, high: float, inside: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``inside`` eigenvalues between ``low`` and ``high``, falling, and their unit eigenvectors.
+
+    A quadrature over a circle around the interval, with one complex solve
+    per point, filters a random block of vectors down to the eigenspace.
+    Rayleigh-Ritz takes the eigenvectors out of it. The block is filtered
+    again until as many are found as were counted and their residuals
+    shrink no further.
     """
-    trace = np.trace(covariance)
-    scale = float(np.abs(covariance).sum(axis=1).max(initial=0))
-    if scale <= 0:
-        return np.empty(0), np.empty((len(covariance), 0))
-    matrix = covariance / scale
-    shape = tridiagonal(matrix)
-    wanted = min(wanted, count_above(shape, FLAT * trace / scale))
-    high = 1.01
-    low, inside = cut_below(shape, high, wanted)
     centre, radius = (low + high) / 2, (high - low) / 2
-    turns = np.exp(1j * np.pi * (np.arange(POINTS) + 0.5) / POINTS)
-    size = min(len(matrix), inside + max(4, inside // 2))
-    block = np.random.default_rng(0).standard_normal((len(matrix), size))
+    turns = radius * np.exp(1j * np.pi * (np.arange(POINTS) + 0.5) / POINTS)
+    one = np.eye(len(matrix))
+    block = np.random.default_rng(0).standard_normal((len(matrix), min(len(matrix), inside + max(4, inside // 2))))
     before = np.inf
-    for _ in range(100):
-        filtered = sum((radius * turn / POINTS * np.linalg.solve((centre + radius * turn) * np.eye(len(matrix)) - matrix, block)).real for turn in turns)
+    for _ in range(50):
+        filtered = sum((turn / POINTS * np.linalg.solve((centre + turn) * one - matrix, block)).real for turn in turns)
         basis = np.linalg.qr(filtered)[0]
         values, ritz = np.linalg.eigh(basis.T @ matrix @ basis)
         block = basis @ ritz
-        found = np.flatnonzero(values > low)[::-1]
+        found = np.flatnonzero((values > low) & (values < high))[::-1]
         vectors = block[:, found]
         residual = np.abs(matrix @ vectors - vectors * values[found]).max(initial=0)
         if len(found) == inside and before / 2 <= residual < PRECISE:
-            return values[found][:wanted] * scale, vectors[:, :wanted]
+            return values[found], vectors
         before = residual
-    raise RuntimeError(f"{inside} eigenvalues above {low * scale} were counted, but not found to double precision")
+    raise RuntimeError(f"{inside} eigenvalues from {low} to {high} were counted, but not found to double precision")
+
+
+def leading_components(covariance: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues, falling, and their unit eigenvectors as columns; flat directions are left out."""
+    scale = float(np.abs(covariance).sum(axis=1).max(initial=0))
+    if scale <= 0:
+        return np.empty(0), np.empty((len(covariance), 0))
+    matrix = covariance / scale
+    shape = tridiagonal(matrix)
+    wanted = min(wanted, count_above(shape, FLAT * np.trace(matrix)))
+    parts = [
+        eigenspace(matrix, low, high, count_above(shape, low) - count_above(shape, high)) for low, high in intervals(shape, 1.01, wanted)
+    ]
+    values, vectors = (np.concatenate(x, axis=-1) for x in zip(*parts, strict=True))
+    return values[:wanted] * scale, vectors[:, :wanted]
 
 
 def stacked(column: pa.Array, dim: int) -> np.ndarray:
