@@ -1,89 +1,77 @@
-"""Per-graph totals kept current while quads stream in.
-
-Exact distinct counts do not add up across batches, so each batch
-recomputes the totals of the graphs it touches, and only those, from a
-store of the distinct quads seen so far:
-
-* the store holds each distinct quad once, partitioned by a hash bucket of
-  its graph, so reading one graph back prunes to one bucket;
-* each batch appends its quads that the store does not hold yet, then
-  recomputes triples, distinct subjects and distinct object terms of every
-  graph that occurs in the batch;
-* the recomputed rows are appended under the batch's id; the current totals
-  of a graph are those of the latest batch that touched it. A batch that
-  runs again after a restart finds its quads already stored, recomputes the
-  same totals and appends identical rows, so the result does not change.
-
-The stream's checkpoint records committed input, so a restarted query
-resumes where it stopped.
+"""Per-graph totals kept current while quads stream in, at the cost of the new quads alone.
+
+Every quad stands for three things its graph may now hold for the first
+time: the statement, its subject and its object term. The stream's state
+remembers a digest of each, spread over all tasks by graph and digest, so a
+graph with a third of all quads is no special case. What the state has not
+seen is counted, and the running counts of the graphs that gained something
+are written under the batch's id. No batch reads earlier quads again.
+
+The checkpoint holds both the input taken so far and the state, version by
+version. A batch that runs again after a stop starts from the same state and
+writes the same totals under the same id, so the result does not change.
+The number of shuffle partitions is fixed by the first batch of a
+checkpoint: choose it for the size the state is to reach.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadframe.operators.quads import unique_quads
-from quadframe.session import committed, path_exists
+from quadframe.session import path_exists
 from quadframe.vocab import OBJECT_TERM, QUAD_COLUMNS, QUAD_KEY
 
 QUAD_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
+TOTALS = ("triples", "subjects", "objects")
 TOTALS_SCHEMA = "g string, triples bigint, subjects bigint, objects bigint"
-STORE_SCHEMA = ", ".join(f"{c} string" for c in QUAD_KEY) + ", bucket int"
+# Keeps state on executors' disks and in the checkpoint instead of on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("g"), F.lit(buckets)).cast("int")
+def term_digest(*columns: str) -> Column:
+    """160 bits for the exact text of several columns; lengths keep neighbouring texts apart."""
+    texts = [x for name in columns for x in (F.octet_length(name).cast("string"), F.lit(":"), F.col(name))]
+    return F.unhex(F.sha1(F.concat(*texts).cast("binary")))
 
 
-def profile_batch(batch: DataFrame, batch_id: int, store: str, totals: str, buckets: int) -> None:
-    """Add one batch's new distinct quads to ``store`` and rewrite the totals of its graphs."""
-    spark = batch.sparkSession
-    quads = unique_quads(batch).withColumn("bucket", _bucket(buckets)).persist()
-    touched = quads.select("bucket", "g").distinct()
-    new = quads
-    if committed(spark, store):
-        held = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched.select("bucket").distinct(), "bucket", "left_semi")
-        new = quads.join(held, [*QUAD_KEY, "bucket"], "left_anti")
-    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+def running_totals(quads: DataFrame) -> DataFrame:
+    """``(g, triples, subjects, objects)`` of a stream of quads, for the update output mode."""
+    held = {"triples": QUAD_KEY, "subjects": ("s",), "objects": OBJECT_TERM}
+    parts = [F.struct(F.lit(total).alias("total"), term_digest(*columns).alias("digest")) for total, columns in held.items()]
+    first_seen = quads.select("g", F.inline(F.array(*parts))).dropDuplicates(["g", "total", "digest"])
+    return first_seen.groupBy("g").agg(*[F.count_if(F.col("total") == total).alias(total) for total in TOTALS])
 
-    current = spark.read.schema(STORE_SCHEMA).parquet(store).join(touched, ["bucket", "g"], "left_semi")
-    recomputed = current.groupBy("g").agg(
-        F.count(F.lit(1)).alias("triples"),
-        F.count_distinct("s").alias("subjects"),
-        F.count_distinct(*OBJECT_TERM).alias("objects"),
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    recomputed.repartition(1).write.mode("append").partitionBy("batch_id").parquet(totals)
-    quads.unpersist()
+
+def write_totals(changed: DataFrame, batch_id: int, totals: str) -> None:
+    """Append a batch's changed totals; a batch that runs again adds equal rows under its id."""
+    changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(totals)
 
 
 def current_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """``(g, triples, subjects, objects)`` as of the latest batch that touched each graph."""
+    """``(g, triples, subjects, objects)`` as of the latest batch that changed each graph."""
     if not path_exists(spark, totals):
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    latest = F.max_by(F.struct("triples", "subjects", "objects"), "batch_id")
-    return spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(totals).groupBy("g").agg(latest.alias("t")).select(
-        "g", F.col("t.triples").cast("bigint").alias("triples"), F.col("t.subjects").cast("bigint").alias("subjects"),
-        F.col("t.objects").cast("bigint").alias("objects"),
-    )
+    latest = F.max_by(F.struct(*TOTALS), "batch_id")
+    rows = spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(totals)
+    return rows.groupBy("g").agg(latest.alias("latest")).select("g", "latest.*")
 
 
-def start_profile(quads: DataFrame, store: str, totals: str, checkpoint: str, buckets: int = 64,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+def start_profile(quads: DataFrame, totals: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start keeping totals of the streaming quad frame ``quads``."""
+    quads.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = (
-        quads.select(*QUAD_COLUMNS).writeStream
-        .foreachBatch(lambda df, batch_id: profile_batch(df, batch_id, store, totals, buckets))
+        running_totals(quads).writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: write_totals(changed, batch_id, totals))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def incremental_profile(quads: DataFrame, run: str, buckets: int = 64) -> DataFrame:
+def incremental_profile(quads: DataFrame, run: str) -> DataFrame:
     """Process everything the quad stream holds now and return the current totals."""
     run = run.rstrip("/")
-    query = start_profile(quads, f"{run}/store", f"{run}/totals", f"{run}/checkpoint", buckets)
-    query.awaitTermination()
+    start_profile(quads, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
     return current_totals(quads.sparkSession, f"{run}/totals")

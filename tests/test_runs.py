@@ -11,6 +11,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ntparse import parse_line
@@ -108,7 +109,7 @@ def test_stream_equals_batch_and_resumes_without_duplicates(spark, lines, graph_
     assert [(r.file, r.line_no) for r in errors] == [("d2/c.nt", 1)]
 
 
-def test_incremental_totals_equal_batch(spark, tmp_path):
+def test_incremental_totals_equal_batch(spark, tmp_path, monkeypatch):
     rows = [
         ("d", "g1", "s1", "p", "o1", "iri", "", ""), ("d", "g1", "s1", "p", "o1", "iri", "", ""),
         ("e", "g1", "s1", "p", "o1", "iri", "", ""), ("d", "g1", "s2", "p", "o1", "literal", "x", ""),
@@ -117,9 +118,28 @@ def test_incremental_totals_equal_batch(spark, tmp_path):
     src = tmp_path / "quads.parquet"
     for k, part in enumerate((rows[:3], rows[3:5], rows[5:] + rows[:1])):
         _drop_in(spark, part, QUAD_SCHEMA, tmp_path / f"stage{k}", src / f"part{k}.parquet")
-    got = incremental.incremental_profile(stream_table(spark, str(tmp_path), "quads", incremental.QUAD_SCHEMA, 2), str(tmp_path / "run"), buckets=4)
+    stream = lambda: stream_table(spark, str(tmp_path), "quads", incremental.QUAD_SCHEMA, 2)
+    got = incremental.incremental_profile(stream(), str(tmp_path / "run"))
     assert {tuple(r) for r in got.collect()} == {("g1", 2, 2, 2), ("g2", 2, 2, 2)}
 
+    # A run that stops after writing a batch, but before that batch is done, writes it again.
+    more = [("d", "g1", "s9", "p", "o1", "iri", "", ""), ("d", "g1", "s1", "p", "o1", "iri", "", ""), ("d", "g3", "", "p", "", "literal", "x", "")]
+    _drop_in(spark, more, QUAD_SCHEMA, tmp_path / "stage9", src / "part9.parquet")
+    write = incremental.write_totals
+
+    def stopped(changed, batch_id, totals):
+        write(changed, batch_id, totals)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(incremental, "write_totals", stopped)
+    with pytest.raises(StreamingQueryException):
+        incremental.incremental_profile(stream(), str(tmp_path / "run"))
+    monkeypatch.setattr(incremental, "write_totals", write)
+    got = incremental.incremental_profile(stream(), str(tmp_path / "run"))
+    assert {tuple(r) for r in got.collect()} == {("g1", 3, 3, 2), ("g2", 2, 2, 2), ("g3", 1, 1, 1)}
+    last = spark.read.parquet(str(tmp_path / "run" / "totals")).groupBy("batch_id").agg(F.collect_set("g").alias("graphs")).orderBy(F.desc("batch_id")).first()
+    assert sorted(last.graphs) == ["g1", "g3"], "graphs without new quads are left alone"
+
 
 def test_convert_checks_files_and_skips_converted(spark, lines, graph_map, tmp_path):
     dest = tmp_path / "out"
