@@ -11,9 +11,10 @@ else reads that table:
 
 * the per-file report (quads, errors) and the set of loaded datasets, those
   none of whose files has an invalid line;
-* the quad table, written partitioned by ``dataset`` with dynamic partition
-  overwrite, so only loaded datasets are replaced and a dataset with a
-  failed file is never written;
+* the quad table, whose loaded datasets are replaced together in one step
+  (``quadframe.parts``): readers see the table before the load or after it, a
+  dataset reloaded without statements is empty, and one with a failed file
+  stays as it was;
 * one load-log row per file, and a new load-manifest snapshot that appends
   the loaded datasets, in endpoint order, to the previous snapshot.
 """
@@ -22,20 +23,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframe.operators.loads import newest_snapshot, pending_datasets
+from quadframe.parts import read_parts, replace_parts
 from quadframe.plans.loading import file_targets
 from quadframe.sources.ntriples import ERROR, STATEMENT, parse_lines, scope_blank_nodes, unique_lines
 from quadframe.session import checked_broadcast, committed_path, fresh_path, staged_table
-from quadframe.vocab import QUAD_COLUMNS, QUAD_KEY
+from quadframe.vocab import QUAD_COLUMNS, QUAD_KEY, QUAD_SCHEMA
 
 
 STAGED_SCHEMA = ("file string, kind string, line_no bigint, line string, "
                  + ", ".join(f"{c} string" for c in QUAD_KEY) + ", dataset string")
 
 
+def read_quads(spark: SparkSession, table: str) -> DataFrame:
+    """The quad table as of its newest complete load."""
+    return read_parts(spark, table, QUAD_SCHEMA, "dataset", own_folders=True)
+
+
 def stage_lines(nt_lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Distinct statements per file as quads, plus the invalid lines of each file.
 
@@ -89,8 +96,7 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     ``quadframe.sources.files.read_compressed`` over the datasets root.
     ``run`` is the folder of this run's staging table, load log and manifest.
     A rerun over the same folder reuses the committed staging table and
-    report; the quad table write is idempotent because it replaces whole
-    partitions, and only those of the datasets this run loads.
+    report and puts the same quads in place again. ``read_quads`` reads ``table``.
     """
     spark = nt_lines.sparkSession
     run = run.rstrip("/")
@@ -115,8 +121,7 @@ def load_endpoint(nt_lines: DataFrame, graph_map: DataFrame, endpoint_datasets:
     # the rows over several write tasks and merges small ones. Sorting each
     # file by graph and predicate lets Parquet statistics skip row groups for
     # the filters profiling pushes down (rdf:type rows, scoped graphs).
-    (quads.hint("rebalance", "dataset").sortWithinPartitions("g", "p", "s").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(table))
+    replace_parts(quads.hint("rebalance", "dataset").sortWithinPartitions("g", "p", "s"), loaded, table, "dataset", own_folders=True)
 
     done = F.lit(as_of).cast("timestamp")
     error_text = F.when(F.col("error_count") > 0, F.format_string("%d invalid lines", F.col("error_count")))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from quadframe.operators.dumps import dump_delta
 from quadframe.operators.locations import resolve_locations
+from quadframe.parts import replace_parts
 from quadframe.plans import release, reload
+from quadframe.plans.load_run import load_endpoint, read_quads
+from quadframe.vocab import QUAD_SCHEMA
 
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
 LINES = "file string, line_no bigint, line string"
@@ -51,19 +54,19 @@ def test_second_load_tries_failed_datasets_only(spark, endpoint, tmp_path):
     run = str(tmp_path / "run")
     report = reload.load_twice(*endpoint, manifest(spark, (0, "a", ["a/latest/a.nt"])), run, f"{run}/quads", AS_OF)
     assert [tuple(r) for r in report.collect()] == [("b", "b/latest/a.nt", "http://g/b", 3, 1, False)]
-    assert {r.dataset for r in spark.read.parquet(f"{run}/quads").collect()} == {"c"}
+    assert {r.dataset for r in read_quads(spark, f"{run}/quads").collect()} == {"c"}
     assert {r.file for r in spark.read.parquet(f"{run}/cleared_log").collect()} == {"c/latest/a.nt"}
 
 
 @pytest.mark.parametrize(("files", "status"), [(["a/latest/a.nt"] * 2, "kept"), (["a/latest/a.nt"], "loaded")])
 def test_reload_keeps_unchanged_leading_datasets(spark, endpoint, tmp_path, files, status):
     run = str(tmp_path / "run")
-    stored = spark.createDataFrame([("a", *["old"] * 7), ("c", *["old"] * 7)], reload.TABLE_SCHEMA)
-    stored.write.partitionBy("dataset").parquet(f"{run}/quads")
+    stored = spark.createDataFrame([("a", *["old"] * 7), ("c", *["old"] * 7)], QUAD_SCHEMA)
+    replace_parts(stored, stored, f"{run}/quads", "dataset", own_folders=True)
     before = manifest(spark, (0, "a", files), (1, "b", []), (2, "c", ["c/latest/a.nt"]))
     got = {r.dataset: (r.dataset_pos, r.status, r.files, r.quads) for r in reload.reload_endpoint(*endpoint, before, run, f"{run}/quads", AS_OF).collect()}
     assert got == {"a": (0, status, 1, None if status == "kept" else 3), "b": (1, "failed", 1, None), "c": (2, "loaded", 1, 3)}
-    subjects = {(r.dataset, r.s) for r in spark.read.parquet(f"{run}/quads").collect()}
+    subjects = {(r.dataset, r.s) for r in read_quads(spark, f"{run}/quads").collect()}
     assert subjects == {("a", "old" if status == "kept" else "http://x/a"), ("c", "http://x/c")}
     recorded = {r.dataset: r.files for r in spark.read.parquet(f"{run}/load_manifest").collect()}
     assert recorded["c"] == ["c/latest/a.nt"] and set(recorded) == {"a", "c"} and len(recorded["a"]) == (2 if status == "loaded" else len(files))
@@ -100,3 +103,13 @@ def test_locations_take_values_from_index_pages(spark):
         ("d", "%{y}", None, None, None, None, "error"), ("d", "g1", ["http://h/1.10/007"], "a", ["*1"], None, "resolved"),
         ("e", "g", None, None, None, None, "error"), ("f", None, ["own"], None, None, None, "resolved"),
     ]
+
+
+def test_a_dataset_reloaded_without_statements_is_empty(spark, endpoint, tmp_path):
+    table = str(tmp_path / "quads")
+    lines, graph_map, datasets = endpoint
+    nothing = spark.createDataFrame([], reload.MANIFEST_SCHEMA)
+    load_endpoint(lines, graph_map, datasets, nothing, str(tmp_path / "first"), table, AS_OF)
+    emptied = lines.where("file not like 'a/%'").unionByName(spark.createDataFrame([("a/latest/a.nt", 1, "# nothing left")], LINES))
+    load_endpoint(emptied, graph_map, datasets, nothing, str(tmp_path / "second"), table, AS_OF)
+    assert {r.dataset for r in read_quads(spark, table).collect()} == {"c"}

@@ -78,7 +78,7 @@ def test_load_endpoint_reports_and_replaces_only_clean_datasets(spark, lines, gr
         "d1/sub/b.nq": ("http://g/two", 2, 0, True),
         "d2/c.nt": ("http://g/three", 1, 1, False),
     }
-    table = spark.read.parquet(f"{run}/quads")
+    table = load_run.read_quads(spark, f"{run}/quads")
     assert {r.dataset for r in table.select("dataset").distinct().collect()} == {"d1"}
     labels = {r.s for r in table.filter(F.col("s").startswith("_:")).collect()}
     assert len(labels) == 2, "the same label in two files names two nodes"
