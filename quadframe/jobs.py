@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadframe.operators import dumps, inventory, joins, links, loads, locations, profile, quads as q, releases, scope, versions, void
 from quadframe.operators.loads import newest_snapshot
-from quadframe.plans import convert, export, fetch, load_run, loading, release, reload, statistics_run
+from quadframe.plans import convert, export, fetch, load_run, loading, relation_counts, release, reload, statistics_run
 from quadframe.session import run_dir, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
@@ -402,6 +402,14 @@ def dump_delta(spark, root):
     return dumps.dump_delta(read_table(spark, root, "dump_lines"))
 
 
+def update_relation_counts(spark, root):
+    lines, graph_map = read_table(spark, root, "dump_lines"), read_table(spark, root, "graph_map").where("pattern is not null and graph is not null")
+    before, after = (loading.quads_from_lines(dumps.version_lines(lines, current), graph_map) for current in (False, True))
+    table = work_dir(spark, "relation_counts")
+    before = relation_counts.store_counts(before, table)
+    return relation_counts.update_counts(before, after, table)
+
+
 def convert_dataset(spark, root):
     return convert.convert_dataset(read_table(spark, root, "nt_lines"), read_table(spark, root, "graph_map"),
                                    work_dir(spark, "convert_dataset"))

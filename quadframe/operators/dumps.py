@@ -14,23 +14,37 @@ CURRENT = "latest"
 VERSION_RE = r"^[^/]*/(?:[^/]*/)*?(latest|[0-9]{8})/"
 
 
-def dump_delta(dump_lines: DataFrame) -> DataFrame:
-    """Triples that each dataset gained or lost between its newest dated dump and its current one.
+def dump_versions(dump_lines: DataFrame) -> DataFrame:
+    """``(file, dataset, current)`` of every file of a dataset's current dump or of its newest dated one.
 
-    ``dump_lines`` is any ``(file, line_no, line)`` frame whose paths start
-    with the dataset and hold a version folder: ``latest`` or ``YYYYMMDD``.
-    A dump is the set of triples of all its files; graph terms and invalid
-    lines are ignored. Triples with a blank node are left out, as labels mean
-    nothing outside their file. A dataset with one dump only has gained or
-    lost all of it. One grouped aggregation compares all datasets at once.
+    Paths start with the dataset and hold a version folder: ``latest`` or
+    ``YYYYMMDD``. Files of other versions, or of none, are left out.
     """
     files = dump_lines.select("file").distinct().select(
         "file", F.substring_index("file", "/", 1).alias("dataset"), F.regexp_extract("file", VERSION_RE, 1).alias("version")
     ).where("version != ''")
     previous = files.where(F.col("version") != CURRENT).groupBy("dataset").agg(F.max("version").alias("previous"))
     compared = files.join(previous, "dataset", "left").where((F.col("version") == CURRENT) | (F.col("version") == F.col("previous")))
-    sides = checked_broadcast(compared.select("file", "dataset", (F.col("version") == CURRENT).alias("current")))
+    return compared.select("file", "dataset", (F.col("version") == CURRENT).alias("current"))
+
+
+def version_lines(dump_lines: DataFrame, current: bool) -> DataFrame:
+    """Lines of all current dumps, or of all newest dated ones, with the version folder of every path read as ``latest``."""
+    files = dump_versions(dump_lines).where(F.col("current") == current).select("file")
+    renamed = F.regexp_replace("file", r"^([^/]*/(?:[^/]*/)*?)(?:latest|[0-9]{8})/", f"$1{CURRENT}/")
+    return dump_lines.join(checked_broadcast(files), "file", "left_semi").withColumn("file", renamed)
+
 
+def dump_delta(dump_lines: DataFrame) -> DataFrame:
+    """Triples that each dataset gained or lost between its newest dated dump and its current one.
+
+    ``dump_lines`` is any ``(file, line_no, line)`` frame with paths as in
+    ``dump_versions``. A dump is the set of triples of all its files; graph terms and invalid
+    lines are ignored. Triples with a blank node are left out, as labels mean
+    nothing outside their file. A dataset with one dump only has gained or
+    lost all of it. One grouped aggregation compares all datasets at once.
+    """
+    sides = checked_broadcast(dump_versions(dump_lines))
     triples = parse_ntriples(dump_lines.join(sides.select("file"), "file", "left_semi"))
     named = triples.where((F.col("o_kind") != "bnode") & ~F.col("s").startswith("_:")).join(sides, "file")
     found = named.groupBy("dataset", "s", "p", *OBJECT_TERM).agg(

@@ -91,14 +91,20 @@ def _class_sets(dq: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def class_relation_counts(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
+def resource_edges(dq: DataFrame) -> DataFrame:
+    """``(g, s, p, o)`` of the statements whose object is a resource."""
+    return dq.filter(F.col("o_kind").isin(*RESOURCE_KINDS)).select("g", "s", "p", "o")
+
+
+def class_relation_counts(quads: DataFrame, dq: DataFrame | None = None, edges: DataFrame | None = None) -> DataFrame:
     """Statements per ``(g, sclass, pred, oclass)``, once per class pair.
 
-    Both ends must be typed in the statement's graph.
+    Both ends must be typed in the statement's graph. With ``edges`` only
+    these statements count, while all quads give the classes.
     """
     dq = unique_quads(quads) if dq is None else dq
     subjects, objects = _class_sets(dq)
-    edges = dq.filter(F.col("o_kind").isin(*RESOURCE_KINDS)).select("g", "s", "p", "o")
+    edges = resource_edges(dq) if edges is None else edges
     by_object = (
         edges.join(subjects, ["g", "s"], "inner")
         .groupBy("g", "sclasses", "p", "o")
