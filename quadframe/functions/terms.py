@@ -110,3 +110,9 @@ def node_id(prefix: Column | str, *parts: Column) -> Column:
 def literal_dtype() -> Column:
     """The datatype of a literal, or null for a language-tagged one."""
     return F.when(F.col("o_lang") == "", F.col("o_datatype"))
+
+
+def text_digest(*columns: Column | str) -> Column:
+    """160 bits for the exact text of several columns; lengths keep neighbouring texts apart."""
+    texts = [F.col(x) if isinstance(x, str) else x for x in columns]
+    return F.unhex(F.sha1(F.concat(*[part for text in texts for part in (F.octet_length(text).cast("string"), F.lit(":"), text)]).cast("binary")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadframe.operators import dumps, inventory, joins, links, loads, locations, profile, quads as q, releases, scope, versions, void
 from quadframe.operators.loads import newest_snapshot
 from quadframe.plans import convert, export, fetch, load_run, loading, relation_counts, release, reload, statistics_run
-from quadframe.session import run_dir, work_dir
+from quadframe.session import materialize, run_dir, staged_table, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
 from quadframe.tables import read_table, stream_table, table_version
@@ -160,6 +160,18 @@ def dataset_links(spark, root):
     return links.dataset_links(_quads(spark, root), read_table(spark, root, "graph_map"))
 
 
+def dataset_overlap(spark, root):
+    summaries = links.dataset_summaries(_quads(spark, root), read_table(spark, root, "graph_map"))
+    return links.dataset_overlap(staged_table(spark, work_dir(spark, "dataset_summaries"), lambda: summaries))
+
+
+def merge_resources(spark, root):
+    quads = _quads(spark, root)
+    same = materialize(links.same_resources(quads))
+    links.merged_quads(quads, same).write.parquet(work_dir(spark, "merged_quads"))
+    return same
+
+
 def void_node_ids(spark, root):
     return void.void_node_ids(_quads(spark, root), VOID_NS)
 
@@ -402,6 +414,10 @@ def dump_delta(spark, root):
     return dumps.dump_delta(read_table(spark, root, "dump_lines"))
 
 
+def compare_dumps(spark, root):
+    return dumps.compare_dumps(read_table(spark, root, "dump_lines"))
+
+
 def update_relation_counts(spark, root):
     lines, graph_map = read_table(spark, root, "dump_lines"), read_table(spark, root, "graph_map").where("pattern is not null and graph is not null")
     before, after = (loading.quads_from_lines(dumps.version_lines(lines, current), graph_map) for current in (False, True))

@@ -16,10 +16,11 @@ checkpoint: choose it for the size the state is to reach.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quadframe.functions.terms import text_digest
 from quadframe.session import path_exists
 from quadframe.vocab import OBJECT_TERM, QUAD_COLUMNS, QUAD_KEY
 
@@ -30,16 +31,10 @@ TOTALS_SCHEMA = "g string, triples bigint, subjects bigint, objects bigint"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def term_digest(*columns: str) -> Column:
-    """160 bits for the exact text of several columns; lengths keep neighbouring texts apart."""
-    texts = [x for name in columns for x in (F.octet_length(name).cast("string"), F.lit(":"), F.col(name))]
-    return F.unhex(F.sha1(F.concat(*texts).cast("binary")))
-
-
 def running_totals(quads: DataFrame) -> DataFrame:
     """``(g, triples, subjects, objects)`` of a stream of quads, for the update output mode."""
     held = {"triples": QUAD_KEY, "subjects": ("s",), "objects": OBJECT_TERM}
-    parts = [F.struct(F.lit(total).alias("total"), term_digest(*columns).alias("digest")) for total, columns in held.items()]
+    parts = [F.struct(F.lit(total).alias("total"), text_digest(*columns).alias("digest")) for total, columns in held.items()]
     first_seen = quads.select("g", F.inline(F.array(*parts))).dropDuplicates(["g", "total", "digest"])
     return first_seen.groupBy("g").agg(*[F.count_if(F.col("total") == total).alias(total) for total in TOTALS])
 
