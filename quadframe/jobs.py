@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadframe.operators import dumps, inventory, joins, links, loads, locations, profile, quads as q, releases, scope, versions, void
 from quadframe.operators.loads import newest_snapshot
-from quadframe.plans import convert, export, fetch, load_run, loading, relation_counts, release, reload, statistics_run
+from quadframe.plans import convert, export, fetch, load_run, loading, promotion, relation_counts, release, reload, statistics_run
 from quadframe.session import materialize, run_dir, staged_table, work_dir
 from quadframe.sources import listings, ntriples
 from quadframe.streaming import incremental, ingest
@@ -22,6 +22,8 @@ from quadframe.tables import read_table, stream_table, table_version
 
 # Reference time of scheduled runs: statistics dates, freshness checks.
 AS_OF = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
+# When a fetch run's promotions take effect.
+PROMOTED_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_ENDPOINT = "primary"
 VOID_NS = void.DEFAULT_NS
 # Dated versions kept per dataset group.
@@ -303,6 +305,11 @@ def promotion_decision(spark, root):
                                         read_table(spark, root, "dataset_files"), read_table(spark, root, "step_results"))
 
 
+def record_promotions(spark, root):
+    tables = [read_table(spark, root, name) for name in ("dataset_versions", "dataset_files", "step_results")]
+    return promotion.record_promotions(*tables, work_dir(spark, "record_promotions"), PROMOTED_AT, RETAIN_VERSIONS)
+
+
 def fetch_report(spark, root):
     return inventory.fetch_report(read_table(spark, root, "step_results"), read_table(spark, root, "dataset_files"))
 
