@@ -94,25 +94,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def sums_before(lengths: Column) -> Column:
-    """For each element the sum of all elements before it, and at the end that of all.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element all elements before it combined, from 0 on, and at the end all of them.
 
-    Sums run inside blocks of about the square root of the array's size and
+    Totals run inside blocks of about the square root of the array's size and
     then over the blocks, since growing an array copies it.
     """
-    grow = lambda values: F.aggregate(values, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+    grow = lambda part: F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
 
-    def blocks(values: Column) -> Column:
-        step = F.ceil(F.sqrt(F.size(values) + 1)).cast("int")
-        starts = F.sequence(F.lit(1), F.size(values) + 1, step)
-        return F.transform(starts, lambda at: grow(F.slice(values, at, step)))
+    def blocks(part: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(part) + 1)).cast("int")
+        starts = F.sequence(F.lit(1), F.size(part) + 1, step)
+        return F.transform(starts, lambda at: grow(F.slice(part, at, step)))
 
     def joined(parts: Column) -> Column:
         offsets = grow(F.transform(parts, lambda part: F.element_at(part, -1)))
-        moved = F.zip_with(parts, F.slice(offsets, 1, F.size(parts)), lambda part, offset: F.transform(F.slice(part, 1, F.size(part) - 1), lambda x: x + offset))
+        moved = F.zip_with(parts, F.slice(offsets, 1, F.size(parts)), lambda part, offset: F.transform(F.slice(part, 1, F.size(part) - 1), lambda x: combine(x, offset)))
         return F.concat(F.flatten(moved), F.array(F.element_at(offsets, -1)))
 
-    return bind(lengths, lambda values: bind(blocks(values), joined))
+    return bind(values, lambda held: bind(blocks(held), joined))
 
 
 def candidates(text: Column) -> Column:
@@ -128,7 +128,7 @@ def candidates(text: Column) -> Column:
                 (at + F.length(x["before"]) + F.length(x["match"])).alias("end"),
                 (valid(kind, x["match"]) if sure else F.lit(False)).alias("sure"), votes(kind, sure, x["before"], x["match"]).alias("cell"),
             )
-            return F.filter(F.zip_with(found, F.slice(sums_before(lengths), 1, F.size(found)), span), lambda x: x["end"].isNotNull())
+            return F.filter(F.zip_with(found, F.slice(running(lengths, lambda a, b: a + b), 1, F.size(found)), span), lambda x: x["end"].isNotNull())
 
         return F.when(search[2](text), bind(spans_of(text, search), with_places)).otherwise(F.array().cast(SPANS))
 
@@ -211,15 +211,25 @@ def count_cells(cells: DataFrame) -> list[Row]:
 
 
 def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every found span of ``text`` replaced by its kind, as in ``<EMAIL>``; a null text stays null."""
-    scores = learn(count_cells(docs.select(F.explode(F.transform(candidates(F.coalesce(text, F.lit(""))), lambda x: x["cell"])).alias("cell"))))
-
-    def cleaned(body: Column, search: Search) -> Column:
-        kind, _, guard, sure = search
-        ok = lambda x: accepted(valid(kind, x["match"]) if sure else F.lit(False), votes(kind, sure, x["before"], x["match"]), scores)
-        piece = lambda x: F.concat(x["before"], F.when(x["match"].isNotNull() & ok(x), f"<{kind.upper()}>").otherwise(F.coalesce(x["match"], F.lit(""))))
-        return F.when(guard(body), F.array_join(F.transform(spans_of(body, search), piece), "")).otherwise(body)
-
-    for search in SEARCHES:
-        docs = docs.withColumn(text, cleaned(F.col(text), search))
-    return docs
+    """``docs`` with every span that ``find_pii`` finds in ``text`` replaced by its kind, as in ``<EMAIL>``.
+
+    Spans of different kinds that overlap are replaced together, by the kind
+    of the first. A null text stays null.
+    """
+    found = materialize(docs.withColumn("_spans", candidates(F.coalesce(text, F.lit("")))))
+    scores = learn(count_cells(found.select(F.explode("_spans.cell").alias("cell"))))
+    kept = F.filter("_spans", lambda x: accepted(x["sure"], x["cell"], scores))
+    ordered = F.array_sort(F.transform(kept, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("end"), x["kind"].alias("kind"))))
+
+    def replaced(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda x: -x["end"]), F.greatest)
+        part = lambda start, n: F.substring(F.col(text), start + 1, n)
+
+        def pieces(covered: Column) -> Column:
+            piece = lambda x, end: F.when(x["start"] >= end, F.concat(part(end, x["start"] - end), F.lit("<"), F.upper(x["kind"]), F.lit(">"))).otherwise("")
+            return F.concat(F.array_join(F.zip_with(spans, F.slice(covered, 1, F.size(spans)), piece), ""), part(F.element_at(covered, -1), F.length(text)))
+
+        return bind(ends, pieces)
+
+    cleaned = F.when(F.size(kept) > 0, bind(ordered, replaced)).otherwise(F.col(text))
+    return found.withColumn(text, cleaned).drop("_spans")

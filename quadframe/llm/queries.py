@@ -15,7 +15,7 @@ from quadframe.llm.chat import format_reply_trees, parse_turns, turn_chains, une
 from quadframe.llm.mixing import mix_sources
 from quadframe.llm.near_dedup import near_duplicate_documents
 from quadframe.llm.nearest import nearest_vectors
-from quadframe.llm.pii import find_pii
+from quadframe.llm.pii import find_pii, redact_pii
 from quadframe.llm.piece_codec import codec_of
 from quadframe.llm.quality import fit_quality, with_quality
 from quadframe.llm.repeated_text import without_repeats
@@ -23,6 +23,8 @@ from quadframe.llm.toxicity import fit_toxicity, with_toxicity
 from quadframe.llm.url_filter import Rule, judge_urls
 from quadframe.llm.vector_dedup import near_duplicate_vectors
 from quadframe.llm.whitening import whiten_vectors
+from quadframe.operators.components import connected_components
+from quadframe.session import materialize
 from quadframe.tables import read_table
 
 URL_RULES = [
@@ -100,6 +102,26 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by the name of its kind."""
+    return redact_pii(read_table(spark, folder, "documents"))
+
+
+def formatted_reply_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every branch of every tree of messages as one conversation, the best branch first.
+
+    A tree goes by the smallest id of its messages. A message whose parent is not there starts a tree.
+    """
+    messages = read_table(spark, folder, "messages")
+    known = messages.select(F.col("message_id").alias("parent_id"))
+    replies = messages.join(known, "parent_id", "left_semi").select("message_id", "parent_id")
+    trees = materialize(connected_components(replies, "message_id", "parent_id")).select(F.col("node").alias("message_id"), "component")
+    placed = messages.join(trees, "message_id", "left").select(
+        F.col("message_id").alias("id"), F.col("parent_id").alias("parent"), F.coalesce("component", "message_id").alias("tree"), "role", "text", "score"
+    )
+    return format_reply_trees(placed, branches=None)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labels; the others are held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -154,3 +154,17 @@ def test_quality_on_held_out_labels(spark, sf_dir):
     assert sum(r.said == r.quality for r in rows) >= 0.9 * len(rows)
     odd = with_quality(spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string"), fit_quality(docs, labels.limit(0)))
     assert [r.score for r in odd.collect()] == [0.5, 0.5]
+
+
+def test_redaction_replaces_just_the_spans_found(spark):
+    # Made-up personal data; the second text holds an address inside a mail name and numbers of two kinds that overlap.
+    texts = ["write to a@b.org or 10.1.2.3.", "é 10.1.2.3@b.org, +49 4111 1111 1111 1111 x", None, "", "nothing", "a@b.org " * 3000 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("spans", F.lit(1))
+    spans = {row.doc_id: sorted((x.start, -x.end, x.kind) for x in row.spans) for row in find_pii(docs).collect()}
+    for row in redact_pii(docs).where("text is null or text != 'x'").collect():
+        at, expected, body = 0, "", texts[row.doc_id] or ""
+        for start, end, kind in spans[row.doc_id]:
+            if start >= at:
+                expected += f"{body[at:start]}<{kind.upper()}>"
+            at = max(at, -end)
+        assert row.text == (None if texts[row.doc_id] is None else expected + body[at:]) and row.spans == 1
