@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.functions.terms import literal_dtype
+from quadframe.operators.joins import restrict
 from quadframe.operators.quads import RESOURCE_KINDS, node_classes, type_statements, union_graph, unique_quads
 from quadframe.session import materialize
 from quadframe.vocab import OBJECT_TERM
@@ -208,15 +209,14 @@ def graph_profile(quads: DataFrame, dq: DataFrame | None = None, rel: DataFrame
         F.sort_array(F.collect_set("predicate")).alias("properties"),
         F.sort_array(F.collect_list(rel_struct)).alias("relations"),
     )
-    rel_classes = rel.select("g", F.col("subject").alias("class")).distinct()
-    rel_preds = rel.select("g", F.col("predicate").alias("pred")).distinct()
+    used = rel.select("g", F.col("subject").alias("class"), F.col("predicate").alias("pred"))
     ccounts = (
-        class_counts(dq).join(rel_classes, ["g", "class"], "left_semi")
+        restrict(class_counts(dq), used, "g", "class")
         .groupBy("g")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("class"), F.col("instances").alias("total")))).alias("class_counts"))
     )
     pcounts = (
-        predicate_counts(quads, dq).join(rel_preds, ["g", "pred"], "left_semi")
+        restrict(predicate_counts(quads, dq), used, "g", "pred")
         .groupBy("g")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("pred").alias("predicate"), F.col("triples").alias("total")))).alias("pred_counts"))
     )
