@@ -190,7 +190,9 @@ def test_profile_endpoint_writes_stages_and_reuses_them(spark, tmp_path):
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in stats.collect()]
     assert os.path.getmtime(f"{dest}/statistics/_SUCCESS") == stamp
     text = "".join(gzip.open(p, "rt").read() for p in glob.glob(f"{dest}/void/*.gz"))
-    assert text.startswith("@prefix rdf:") and "void:triples" in text and "a sd:Service" in text
+    declared = [line.split()[1] for line in text.splitlines() if line.startswith("@prefix")]
+    assert set(declared) == {":", "owl:", "rdfs:", "sbm:", "sd:", "void:", "xsd:"}
+    assert text.startswith("@prefix ") and "void:triples" in text and "a sd:Service" in text
     assert set(statistics_run.read_stages(spark, dest)) == set(statistics_run.STAGES)
 
 
