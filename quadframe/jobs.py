@@ -417,6 +417,11 @@ def build_release(spark, root):
     return reload.build_release(*_dump_tables(spark, root), read_table(spark, root, "release_stats"), work_dir(spark, "build_release"), AS_OF, DEFAULT_ENDPOINT)
 
 
+def republish_endpoint(spark, root):
+    return reload.republish_endpoint(
+        _quads(spark, root), *_dump_tables(spark, root), read_table(spark, root, "dump_manifests"), work_dir(spark, "republish_endpoint"), AS_OF, DEFAULT_ENDPOINT)
+
+
 def dump_delta(spark, root):
     return dumps.dump_delta(read_table(spark, root, "dump_lines"))
 

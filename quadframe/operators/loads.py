@@ -38,7 +38,7 @@ def _patterns(graph_map: DataFrame) -> DataFrame:
     rows = unique_graph_map(graph_map).filter(F.col("pattern").isNotNull())
     rows = rows.select(
         F.col("dataset").alias("m_dataset"), "dataset_pos", "row_pos", "pattern", "graph",
-        glob_regex(F.col("pattern")).alias("regex"),
+        glob_regex(F.col("pattern")).alias("regex"), F.regexp_extract("pattern", r"^[^*?]*", 0).alias("start"),
     )
     return checked_broadcast(rows)
 
@@ -46,13 +46,20 @@ def _patterns(graph_map: DataFrame) -> DataFrame:
 def assign_graphs(files: DataFrame, graph_map: DataFrame) -> DataFrame:
     """Every (file, graph-map row) whose pattern selects the file.
 
-    ``files`` has ``(file, dataset, rel)``. The join is an equi-join on the
-    dataset with the glob test as a residual condition; the graph map is
-    broadcast after a size check.
+    ``files`` has ``(file, dataset, rel)``. A pattern is looked up by its
+    literal start, the part before its first wildcard: every file is cut to
+    the lengths that such starts have in its dataset, and an equality join
+    finds the patterns that begin like it. Only these are tested in full. The
+    graph map is broadcast after a size check.
     """
     pats = _patterns(graph_map)
-    cond = (F.col("dataset") == F.col("m_dataset")) & F.expr("rel RLIKE regex")
-    return files.join(pats, cond, "inner").select(
+    lengths = pats.groupBy(F.col("m_dataset").alias("l_dataset")).agg(F.collect_set(F.length("start")).alias("lengths"))
+    fitting = F.filter("lengths", lambda n: n <= F.length("rel"))
+    cut = files.join(checked_broadcast(lengths), F.col("dataset") == F.col("l_dataset")).select(
+        "file", "dataset", "rel", F.explode(F.transform(fitting, lambda n: F.left("rel", n))).alias("begins")
+    )
+    cond = (F.col("dataset") == F.col("m_dataset")) & (F.col("begins") == F.col("start")) & F.expr("rel RLIKE regex")
+    return cut.join(pats, cond, "inner").select(
         "file", "dataset", "dataset_pos", "row_pos", "pattern", "graph"
     )
 

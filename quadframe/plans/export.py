@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.terms import quad_line
 from quadframe.operators.quads import unique_quads
-from quadframe.session import checked_broadcast
+from quadframe.session import checked_broadcast, materialize
 
 DEFAULT_MAX_LINES = 10_000_000
 # Lines ranked together in one task when numbering a graph's lines.
@@ -32,8 +32,11 @@ def ntriples_serialize(quads: DataFrame) -> DataFrame:
 
 
 def graph_lines(quads: DataFrame) -> DataFrame:
-    """Distinct ``(g, line)`` pairs: the triples of each graph as N-Triples text."""
-    return unique_quads(quads).select("g", quad_line().alias("line")).distinct()
+    """Distinct ``(g, line)`` pairs: the triples of each graph as N-Triples text.
+
+    Repeated quads have equal lines, so one pass removes both.
+    """
+    return quads.select("g", quad_line().alias("line")).distinct()
 
 
 def number_lines(lines: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -72,10 +75,11 @@ def export_ntriples(quads: DataFrame, dest: str, max_lines: int = DEFAULT_MAX_LI
     ``dest/graphs`` (Parquet) maps each graph IRI to its folder id. With
     ``split`` off, each graph goes to a single file. Returns the per-graph
     summary of lines and files. ``dest`` must not hold an export already;
-    nothing that is there is replaced.
+    nothing that is there is replaced. The distinct lines are written once
+    to the checkpoint folder and numbered, cut and counted from there.
     """
     spark = quads.sparkSession
-    lines = graph_lines(quads).withColumn("graph_id", F.md5("g"))
+    lines = materialize(graph_lines(quads).withColumn("graph_id", F.md5("g")))
     if split:
         numbered = number_lines(lines, rows_per_bucket).withColumn("chunk", F.floor(F.col("seq") / max_lines))
         out = numbered.repartition("graph_id", "chunk").sortWithinPartitions("graph_id", "chunk")
