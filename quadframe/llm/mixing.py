@@ -10,6 +10,7 @@ from quadframe.session import checked_broadcast, materialize
 BINS = 1024
 SIZE_STEP = 4
 TOLERANCE = 1e-9
+NEWTON_STEPS = 200
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -42,11 +43,11 @@ def balanced_rates(groups: DataFrame, targets: DataFrame, most: float) -> DataFr
     multiplier and held below ``most``: of all rates that meet the target,
     these lose the least entropy per word against the priors. Newton steps
     on the convex dual find all multipliers at once; each step is one
-    grouped sum.
+    grouped sum. Targets that no rates can meet raise an error.
     """
     room = F.greatest(F.col("size") * float(most) - F.col("target"), F.col("size") * TOLERANCE)
     state = materialize(targets.select("place", "size", "target", F.log(F.greatest("target", F.lit(TOLERANCE)) / room).alias("tilt")).where("size > 0"))
-    for _ in range(50):
+    for _ in range(NEWTON_STEPS):
         rate = tilted(F.col("prior"), F.col("tilt"), most)
         sums = groups.select("place", "prior", F.col("size").alias("part")).join(state, "place").groupBy("place", "size", "target", "tilt").agg(
             F.sum(F.col("part") * rate).alias("reached"), F.sum(F.col("part") * rate * (1 - rate / most)).alias("slope")
@@ -56,8 +57,8 @@ def balanced_rates(groups: DataFrame, targets: DataFrame, most: float) -> DataFr
         off = F.abs(gap) > 1e-6 * F.col("size")
         state = materialize(sums.select("place", "size", "target", F.when(off, F.col("tilt") + step).otherwise(F.col("tilt")).alias("tilt"), off.alias("off")))
         if state.where("off").isEmpty():
-            break
-    return state.select("place", "tilt")
+            return state.select("place", "tilt")
+    raise RuntimeError(f"the rates of some sources do not meet their targets after {NEWTON_STEPS} steps")
 
 
 def tilted(prior: Column, tilt: Column, most: float) -> Column:

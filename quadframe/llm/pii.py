@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -39,7 +42,7 @@ PHONE_STARTS = r"\A(?:\+[1-9]|\(?[2-9])"
 IP_STARTS = r"\A0*(?:[1-9]|1[1-9]|[2-9][0-9]|1[013-9][0-9]|12[0-689]|2[01][0-9]|22[0-3])\."
 
 LABELERS = 3
-Cells = dict[str, float]
+WORD_HASHES = 16
 
 
 def digits(text: Column) -> Column:
@@ -70,13 +73,21 @@ SEARCHES: list[Search] = [
 
 
 def votes(kind: str, sure: bool, before: Column, match: Column) -> Column:
-    """What the three labelers say of a span, as ``kind:pattern list context``: y for yes, n for no, - for no vote."""
+    """A span in short: kind, votes, look and surroundings, joined by colons.
+
+    The three labelers (pattern, list, context) say y for yes, n for no or -
+    for no vote. Then follow the span's first separator, its number of
+    digits in steps of four, and the word before it as one of 16 hashes.
+    """
     say = lambda yes: F.when(yes, "y").otherwise("n")
     known = {"email": MAIL_ENDS, "ip": IP_STARTS, "card": CARD_STARTS, "phone": PHONE_STARTS}[kind]
     near = F.lower(F.right(before, F.lit(40)))
     context = F.when(near.rlike(CUES[kind]), "y").when(near.rlike(OTHER_CUES), "n").otherwise("-")
     pattern = say(valid(kind, match)) if sure else F.lit("-")
-    return F.concat(F.lit(kind + ":"), pattern, say(match.rlike(known)), context)
+    separator = F.regexp_extract(match, r"[ ().\[\]-]", 0)
+    length = F.least(F.floor(F.length(digits(match)) / 4), F.lit(5))
+    word = F.pmod(F.xxhash64(F.regexp_extract(near, r"([a-z]+)[^a-z]*$", 1)), F.lit(WORD_HASHES))
+    return F.concat_ws(":", F.lit(kind), pattern, say(match.rlike(known)), context, separator, length, word)
 
 
 def spans_of(text: Column, search: Search) -> Column:
@@ -116,7 +127,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def candidates(text: Column) -> Column:
-    """Every span that some search finds: ``kind``, ``start`` and ``end`` in characters, ``sure`` and ``cell`` (its votes)."""
+    """Every span that some search finds: ``kind``, ``start`` and ``end`` in characters, ``sure`` and ``cell`` (see ``votes``)."""
 
     def located(search: Search) -> Column:
         kind, _, _, sure = search
@@ -138,56 +149,92 @@ def candidates(text: Column) -> Column:
 SPANS = "array<struct<kind:string,start:int,end:int,sure:boolean,cell:string>>"
 
 
-def learn(cells: list[Row], rounds: int = 40) -> Cells:
-    """The probability that a span with given votes is personal data, learned without labels.
+class Reliability(NamedTuple):
+    """How often a labeler that votes says yes, of true spans and of others."""
+
+    yes_if_true: float
+    yes_if_other: float
 
-    ``cells`` counts spans by ``cell``, at most 108 different ones. First,
-    expectation-maximisation estimates how often each labeler votes yes on
-    true and on other spans, and from that how likely each cell is true.
-    Then a logistic classifier over kinds and votes is trained on these
-    probabilities.
+
+def estimate(counts: Counter[str], rounds: int = 200) -> tuple[dict[str, float], list[Reliability]]:
+    """How likely spans with given votes are personal data, and how far each labeler can be trusted, learned without labels.
+
+    ``counts`` has the number of spans per kind and votes, as in ``email:y:n:-``.
+    Expectation-maximisation takes labelers as independent and starts from
+    the share of yes votes. Every rate starts from two imagined spans that
+    labelers judge rightly three times out of four.
     """
-    truth = {c.cell: (0.5 + c.cell.split(":")[1].count("y")) / (1 + LABELERS - c.cell.split(":")[1].count("-")) for c in cells}
+    said = {cell: cell.split(":")[1:] for cell in counts}
+    truth = {cell: (0.5 + v.count("y")) / (1 + LABELERS - v.count("-")) for cell, v in said.items()}
+    rates: list[Reliability] = []
     for _ in range(rounds):
-        # Each count starts from two imagined spans that the labelers judge rightly three times out of four.
-        yes = {(k, side): [1.5 if side else 0.5, 2.0] for k in range(LABELERS) for side in (True, False)}
         share = {kind: [1.0, 2.0] for kind in KINDS}
-        for c in cells:
-            kind, said = c.cell.split(":")
-            share[kind][0] += c.n * truth[c.cell]
-            share[kind][1] += c.n
-            for side, p in ((True, truth[c.cell]), (False, 1 - truth[c.cell])):
-                for k, vote in enumerate(said):
-                    yes[k, side][0] += c.n * p * (vote == "y")
-                    yes[k, side][1] += c.n * p * (vote != "-")
-        for c in cells:
-            kind, said = c.cell.split(":")
-            log_odds = math.log(share[kind][0] / (share[kind][1] - share[kind][0]))
-            for k, vote in enumerate(said):
-                p, q = (yes[k, side][0] / yes[k, side][1] for side in (True, False))
-                log_odds += {"y": math.log(p / q), "n": math.log((1 - p) / (1 - q)), "-": 0.0}[vote]
-            truth[c.cell] = 1 / (1 + math.exp(-max(-30.0, min(30.0, log_odds))))
-    return classifier(cells, truth)
-
-
-def classifier(cells: list[Row], truth: Cells, steps: int = 300) -> Cells:
-    """Logistic regression on kinds and votes with ``truth`` as soft labels; returns its probability for every cell."""
-    inputs = {c.cell: [c.cell.split(":")[0], *(f"{k}{vote}" for k, vote in enumerate(c.cell.split(":")[1]))] for c in cells}
-    weights = dict.fromkeys((x for names in inputs.values() for x in names), 0.0)
-    total = sum(math.log1p(c.n) for c in cells)
-    rate = lambda cell: 1 / (1 + math.exp(-sum(weights[x] for x in inputs[cell])))
+        yes = [[[1.5, 2.0], [0.5, 2.0]] for _ in range(LABELERS)]
+        for cell, n in counts.items():
+            kind = share[cell.split(":")[0]]
+            kind[0] += n * truth[cell]
+            kind[1] += n
+            for labeler, vote in zip(yes, said[cell]):
+                for side, p in zip(labeler, (truth[cell], 1 - truth[cell])):
+                    side[0] += n * p * (vote == "y")
+                    side[1] += n * p * (vote != "-")
+        rates = [Reliability(*(a / b for a, b in labeler)) for labeler in yes]
+        for cell in counts:
+            true, total = share[cell.split(":")[0]]
+            odds = math.log(true / (total - true))
+            for (p, q), vote in zip(rates, said[cell]):
+                odds += {"y": math.log(p / q), "n": math.log((1 - p) / (1 - q)), "-": 0.0}[vote]
+            truth[cell] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+    return truth, rates
+
+
+def traits(cell: str) -> list[str]:
+    """What the classifier sees of a span: its kind, and every other part together with kind and place."""
+    kind, *parts = cell.split(":")
+    return [kind, *(f"{kind} {place} {part}" for place, part in enumerate(parts, start=1))]
+
+
+def learn(cells: list[Row], steps: int = 500) -> dict[str, float]:
+    """Weights of all traits in a logistic classifier of spans, trained on what ``estimate`` makes of the votes.
+
+    The steps use a fixed bound of the curvature, so each one lowers the loss.
+    Without spans there are no weights.
+    """
+    if not cells:
+        return {}
+    counts: Counter[str] = Counter()
+    for row in cells:
+        counts[":".join(row.cell.split(":")[: LABELERS + 1])] += row.n
+    truth, _ = estimate(counts)
+    names = sorted({name for row in cells for name in traits(row.cell)})
+    place = {name: k for k, name in enumerate(names)}
+    seen = np.array([[place[name] for name in traits(row.cell)] for row in cells], dtype=int)
+    goal = np.array([truth[":".join(row.cell.split(":")[: LABELERS + 1])] for row in cells])
+    # Frequent spans count less than in proportion, so that one kind of span does not settle all others.
+    n = np.sqrt([row.n for row in cells])
+    bound = np.eye(len(names))
+    for column in seen.T:
+        for other in seen.T:
+            np.add.at(bound, (column, other), n / 4)
+    inverse, weights = np.linalg.inv(bound), np.zeros(len(names))
     for _ in range(steps):
-        errors = [(c, math.log1p(c.n) / total * (truth[c.cell] - rate(c.cell))) for c in cells]
-        for c, error in errors:
-            for x in inputs[c.cell]:
-                weights[x] += 4 * error
-    return {c.cell: rate(c.cell) for c in cells}
+        slope = -weights
+        error = n * (goal - 1 / (1 + np.exp(-weights[seen].sum(axis=1))))
+        for column in seen.T:
+            np.add.at(slope, column, error)
+        weights = weights + inverse @ slope
+    return dict(zip(names, weights.tolist()))
 
 
-def accepted(sure: Column, cell: Column, scores: Cells) -> Column:
-    """Valid matches of the kinds' own patterns, and other spans that the classifier takes for true on two votes or more."""
-    good = [cell_name for cell_name, p in scores.items() if p >= 0.5 and cell_name.split(":")[1].count("y") >= 2]
-    return sure | cell.isin(good) if good else sure
+def accepted(sure: Column, cell: Column, weights: dict[str, float]) -> Column:
+    """Valid matches of the kinds' own patterns, and all other spans that the classifier takes for true."""
+    if not weights:
+        return sure
+    known = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
+    kind = F.substring_index(cell, ":", 1)
+    names = F.transform(F.split(cell, ":"), lambda part, at: F.when(at == 0, part).otherwise(F.concat_ws(" ", kind, at, part)))
+    score = F.aggregate(names, F.lit(0.0), lambda total, name: total + F.coalesce(F.try_element_at(known, name), F.lit(0.0)))
+    return sure | (score > 0)
 
 
 def find_pii(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -199,14 +246,14 @@ def find_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     a null text counts as empty and has no spans.
     """
     found = materialize(docs.withColumn("spans", candidates(F.coalesce(text, F.lit("")))).drop(text))
-    scores = learn(count_cells(found.select(F.explode("spans.cell").alias("cell"))))
-    kept = F.filter("spans", lambda x: accepted(x["sure"], x["cell"], scores))
+    weights = learn(count_cells(found.select(F.explode("spans.cell").alias("cell"))))
+    kept = F.filter("spans", lambda x: accepted(x["sure"], x["cell"], weights))
     order = F.transform(kept, lambda x: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), x["kind"]).alias("at"), x["start"].alias("start"), x["end"].alias("end"), x["sure"].alias("sure"), x["kind"].alias("kind")))
     return found.withColumn("spans", F.transform(F.array_sort(order), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["sure"].alias("sure"))))
 
 
 def count_cells(cells: DataFrame) -> list[Row]:
-    """Spans per combination of kind and votes: at most 108 rows."""
+    """Spans per kind, votes, look and surroundings; these have few values each, so there are under 100,000 rows at any size."""
     return cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).orderBy("cell").collect()
 
 
@@ -217,8 +264,8 @@ def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     of the first. A null text stays null.
     """
     found = materialize(docs.withColumn("_spans", candidates(F.coalesce(text, F.lit("")))))
-    scores = learn(count_cells(found.select(F.explode("_spans.cell").alias("cell"))))
-    kept = F.filter("_spans", lambda x: accepted(x["sure"], x["cell"], scores))
+    weights = learn(count_cells(found.select(F.explode("_spans.cell").alias("cell"))))
+    kept = F.filter("_spans", lambda x: accepted(x["sure"], x["cell"], weights))
     ordered = F.array_sort(F.transform(kept, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("end"), x["kind"].alias("kind"))))
 
     def replaced(spans: Column) -> Column:

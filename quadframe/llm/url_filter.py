@@ -28,6 +28,7 @@ class Node:
     next: dict[str, Node] = field(default_factory=dict)
     paths: Node | None = None
     ends: dict[str, Rule] = field(default_factory=dict)
+    end_lengths: list[int] = field(default_factory=list)
 
 
 def build_trie(rules: list[Rule]) -> Node:
@@ -43,6 +44,8 @@ def build_trie(rules: list[Rule]) -> Node:
         for segment in segments:
             node = node.next.setdefault(segment, Node())
         node.ends[last] = rule
+        if len(last) not in node.end_lengths:
+            node.end_lengths = sorted([*node.end_lengths, len(last)], reverse=True)
     return root
 
 
@@ -56,8 +59,8 @@ def longest_match(root: Node, host: str, path: str) -> Rule | None:
             break
         below = node.paths
         for segment in segments if below else ():
-            for end in range(len(segment), -1, -1) if below.ends else ():
-                rule = below.ends.get(segment[:end])
+            for length in below.end_lengths:
+                rule = below.ends.get(segment[:length])
                 if rule:
                     if best is None or len(rule.host + rule.path) >= len(best.host + best.path):
                         best = rule

@@ -10,7 +10,7 @@ from quadframe.llm.chat import format_reply_trees, parse_turns, turn_chains, une
 from quadframe.operators.components import connected_components
 from quadframe.llm.mixing import mix_sources, order_bin
 from quadframe.llm.nearest import nearest_vectors
-from quadframe.llm.url_filter import Rule, judge_urls
+from quadframe.llm.url_filter import Rule, build_trie, judge_urls, longest_match
 from quadframe.llm.vector_dedup import WIDEST, SmallWorld, joining, near_duplicate_vectors
 from quadframe.llm.vectors import unit_rows
 
@@ -141,3 +141,37 @@ def test_no_bin_of_a_mix_holds_a_large_share(spark):
     rows = spark.range(20_000).select(F.explode(F.array(*map(F.lit, (0.9, 0.5, 0.001)))).alias("part"), ((F.col("id") + 0.5) / 20_000).alias("chance"))
     bins = rows.groupBy("part", order_bin(F.col("chance") / F.col("part")).alias("bin")).count()
     assert bins.agg(F.max("count")).first()[0] <= 100
+
+
+def test_rules_agree_with_a_plain_search():
+    rng = np.random.default_rng(6)
+    name = lambda: "".join(rng.choice(list("ab"), rng.integers(0, 3)))
+    host, path = lambda: ".".join(name() for _ in range(rng.integers(1, 4))), lambda: "/" + "/".join(name() for _ in range(rng.integers(1, 4)))
+    rules = list({(h, p): Rule("block", h, p) for h, p in ((host(), path()) for _ in range(150))}.values())
+    trie = build_trie(rules)
+    for _ in range(3000):
+        h, p = host(), path() if rng.random() < 0.95 else ""
+        fits = [rule for rule in rules if f".{h}".endswith(f".{rule.host}") and p.startswith(rule.path)]
+        assert longest_match(trie, h, p) == max(fits, key=lambda rule: (len(rule.host + rule.path), len(rule.host)), default=None), (h, p)
+    # A lookup that tried every length of this segment would copy some 500 GB.
+    assert longest_match(trie, "c.d", "/" + "x" * 1_000_000) is None
+    assert longest_match(build_trie([Rule("allow", "d", "/x")]), "c.d", "/" + "x" * 1_000_000).verdict == "allow"
+
+
+def test_rates_follow_priors_as_a_plain_solver_has_them(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, "ab"[k % 2], "w " * int(n), float(prior)) for k, (n, prior) in enumerate(zip(rng.integers(1, 60, 400), rng.choice([0.2, 0.5, 1.0, 1.7], 400)))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, wish double").withColumn("rate", F.lit("replaced"))
+    mix = mix_sources(docs, weights=(3, 1), share=1.2, prior="wish").toPandas().sort_values("doc_id")
+    prior = np.array([row[3] for row in rows])
+    for source in "ab":
+        mine = (mix["source"] == source).to_numpy()
+        size, target = mix["size"].to_numpy()[mine], mix["target"].to_numpy()[mine][0]
+        # Halving an interval of the multiplier needs neither slopes nor a start near the solution.
+        odds, low, high = prior[mine] / (2 - prior[mine]), -40.0, 40.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            rates = 2 / (1 + np.exp(-middle) / odds)
+            low, high = (middle, high) if size @ rates < target else (low, middle)
+        np.testing.assert_allclose(mix["rate"].to_numpy()[mine], rates, atol=1e-4)
+        assert len(set(rates.round(6))) == 4 and abs(size @ mix["copies"].to_numpy()[mine] - target) <= size.max()

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from quadframe.llm.near_dedup import near_duplicate_documents
-from quadframe.llm.pii import find_pii, redact_pii
+from quadframe.llm.pii import estimate, find_pii, redact_pii
 from quadframe.llm.piece_codec import Codec, with_ids, with_text
 from quadframe.llm.quality import fit_quality, with_quality
 from quadframe.llm.repeated_text import without_repeats
@@ -168,3 +170,33 @@ def test_redaction_replaces_just_the_spans_found(spark):
                 expected += f"{body[at:start]}<{kind.upper()}>"
             at = max(at, -end)
         assert row.text == (None if texts[row.doc_id] is None else expected + body[at:]) and row.spans == 1
+
+
+def test_reliabilities_agree_with_an_estimation_over_single_spans():
+    rng = np.random.default_rng(9)
+    true = rng.random(4000) < 0.6
+    right = rng.random((4000, 3)) < [0.95, 0.8, 0.7]
+    votes = np.where(rng.random((4000, 3)) < 0.2, -1, (true[:, None] == right).astype(int))
+    spans = [":".join(["phone", *("ny-"[v] for v in row)]) for row in votes]
+    truth, rates = estimate(Counter(spans))
+
+    cast, yes = votes >= 0, votes == 1
+    p = (0.5 + yes.sum(axis=1)) / (1 + cast.sum(axis=1))
+    for _ in range(200):
+        a, b = ((start + yes.T @ weight) / (2 + cast.T @ weight) for start, weight in ((1.5, p), (0.5, 1 - p)))
+        share = (1 + p.sum()) / (2 + len(p))
+        odds = np.log(share / (1 - share)) + (yes * np.log(a / b) + (cast & ~yes) * np.log((1 - a) / (1 - b))).sum(axis=1)
+        p = 1 / (1 + np.exp(-odds))
+    np.testing.assert_allclose(np.array(rates).T, [a, b], atol=1e-9)
+    np.testing.assert_allclose([truth[span] for span in spans], p, atol=1e-9)
+    assert ((p > 0.5) == true).mean() > 0.9 and abs(a[0] - 0.95) < 0.05
+
+
+def test_the_classifier_adds_spans_that_no_plain_pattern_has(spark):
+    # Made-up mail addresses and numbers. Local phone numbers have no valid pattern of their own; order numbers look the same.
+    texts = [f"call me by phone 523-555-{k:04} today, or mail a{k}@b.org, or +1 523 555 {k:04}." for k in range(1000, 1200)]
+    texts += [f"your order 123-055-{k:04} of version 1.2.3.{k} is here" for k in range(1000, 1200)]
+    found = {row.doc_id: [(x.kind, x.sure) for x in row.spans] for row in find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert all(found[k] == [("email", True), ("phone", False), ("phone", True)] for k in range(200))
+    assert all(found[k] == [] for k in range(200, 400))
+    assert find_pii(spark.createDataFrame([], "doc_id int, text string")).count() == 0
