@@ -12,7 +12,7 @@ from quadframe.llm.mixing import mix_sources, order_bin
 from quadframe.llm.nearest import nearest_vectors
 from quadframe.llm.url_filter import Rule, build_trie, judge_urls, longest_match
 from quadframe.llm.vector_dedup import WIDEST, SmallWorld, joining, near_duplicate_vectors
-from quadframe.llm.vectors import unit_rows
+from quadframe.llm.vectors import DEGREE, NODES, index_shards, joined_shard, unit_rows
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +175,14 @@ def test_rates_follow_priors_as_a_plain_solver_has_them(spark):
             low, high = (middle, high) if size @ rates < target else (low, middle)
         np.testing.assert_allclose(mix["rate"].to_numpy()[mine], rates, atol=1e-4)
         assert len(set(rates.round(6))) == 4 and abs(size @ mix["copies"].to_numpy()[mine] - target) <= size.max()
+
+
+def test_an_index_is_kept_in_small_rows_and_joined_again(spark):
+    data = np.random.default_rng(3).normal(size=(2 * NODES + 5, 4))
+    rows = spark.createDataFrame([(i, 4, x.tolist(), 1) for i, x in enumerate(data)], "id bigint, dim int, vector array<double>, copies bigint")
+    graph = np.random.default_rng(4).integers(0, len(data), (2, len(data) + 1, DEGREE), np.int32)
+    graph[:, -1] = len(data)
+    index = index_shards(rows, 1, lambda _: (graph, 7)).orderBy("part").toPandas()
+    assert index["ids"].map(len).tolist() == [NODES, NODES, 5]
+    shard = joined_shard(index)
+    assert (shard.vectors == data[shard.ids]).all() and (shard.links == graph).all() and shard.width == 7
