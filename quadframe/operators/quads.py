@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadframe.functions.terms import literal_dtype
+from quadframe.session import distinct_rows
 from quadframe.vocab import QUAD_KEY, RDF_TYPE, SYSTEM_GRAPHS, UNION_GRAPH
 
 RESOURCE_KINDS = ("iri", "bnode")
@@ -17,10 +18,9 @@ def unique_quads(quads: DataFrame) -> DataFrame:
     """The set of quads: rows deduplicated on the quad key, provenance dropped.
 
     A graph is a set, so a statement supplied twice (by two datasets or as a
-    repeated row) counts once. Partial aggregation removes local repeats
-    before the shuffle.
+    repeated row) counts once.
     """
-    return quads.select(*QUAD_KEY).distinct()
+    return distinct_rows(quads.select(*QUAD_KEY))
 
 
 def distinct_quads(quads: DataFrame) -> DataFrame:
