@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadframe.operators.components import connected_components
 from quadframe.operators.scope import graph_owners
-from quadframe.session import checked_broadcast
+from quadframe.session import checked_broadcast, distinct_rows
 from quadframe.vocab import QUAD_KEY, RDF_TYPE
 
 
@@ -96,4 +96,4 @@ def merged_quads(quads: DataFrame, same: DataFrame) -> DataFrame:
     for end, wanted in (("s", F.lit(True)), ("o", F.col("o_kind") == "iri")):
         found = merged.join(mapping, wanted & (F.col(end) == F.col("resource")), "left")
         merged = found.withColumn(end, F.coalesce("representative", end)).select(*QUAD_KEY)
-    return merged.distinct()
+    return distinct_rows(merged)
