@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadframe.functions.terms import quad_line
 from quadframe.operators.quads import unique_quads
-from quadframe.session import checked_broadcast, materialize
+from quadframe.session import checked_broadcast, distinct_rows, materialize
 
 DEFAULT_MAX_LINES = 10_000_000
 # Lines ranked together in one task when numbering a graph's lines.
@@ -36,7 +36,7 @@ def graph_lines(quads: DataFrame) -> DataFrame:
 
     Repeated quads have equal lines, so one pass removes both.
     """
-    return quads.select("g", quad_line().alias("line")).distinct()
+    return distinct_rows(quads.select("g", quad_line().alias("line")))
 
 
 def number_lines(lines: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
