@@ -15,6 +15,7 @@ import tarfile
 import zipfile
 import zlib
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quadframe.plans import fetch
@@ -61,6 +62,14 @@ def test_scan_matches_a_walk_of_a_deep_lopsided_tree(spark, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_many_small_directories_are_listed_in_one_frame(tmp_path):
+    for i in range(30):
+        _write(tmp_path / f"d{i}" / "a.nt", b"")
+    roots = pd.DataFrame({"root": [str(tmp_path / f"d{i}") for i in range(30)]})
+    frames = list(files._list_tops(iter([roots])))
+    assert len(frames) == 1 and sorted(frames[0]["root"]) == sorted(roots["root"])
+
+
 def test_read_compressed_routes_every_codec(spark, tmp_path):
     text = ("\n".join(LINES) + "\n").encode()
     bgzf = gzip.compress(text[:20], mtime=0) + gzip.compress(text[20:], mtime=0)
