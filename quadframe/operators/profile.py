@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from quadframe.functions.terms import literal_dtype
 from quadframe.operators.joins import restrict
 from quadframe.operators.quads import RESOURCE_KINDS, node_classes, type_statements, union_graph, unique_quads
-from quadframe.session import materialize
-from quadframe.vocab import OBJECT_TERM
+from quadframe.session import checked_broadcast, distinct_rows, materialize
+from quadframe.vocab import OBJECT_TERM, QUAD_KEY
+
+# Quads of a graph that go to one task for its sketches.
+SKETCHED_QUADS = 100_000
 
 
 def graph_list(quads: DataFrame) -> DataFrame:
@@ -60,14 +63,23 @@ def graph_totals(quads: DataFrame, dq: DataFrame | None = None) -> DataFrame:
     )
 
 
+def quads_by_graph(quads: DataFrame) -> DataFrame:
+    """The set of quads, each graph's in as few tasks as its size allows.
+
+    A sketch takes kilobytes however few quads it has seen. So a task holds
+    sketches of its few graphs only, not of every graph there is.
+    """
+    sizes = quads.groupBy(F.col("g").alias("graph")).agg(F.ceil(F.count(F.lit(1)) / SKETCHED_QUADS).alias("shares"))
+    sized = quads.select(*QUAD_KEY).join(checked_broadcast(materialize(sizes)), F.col("g").eqNullSafe(F.col("graph")))
+    return distinct_rows(sized.select(*QUAD_KEY, F.pmod(F.xxhash64(*QUAD_KEY), "shares").alias("share")), "g", "share")
+
+
 def approx_graph_totals(quads: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact triples; HyperLogLog++ estimates of distinct subjects and objects.
 
-    One pass with partial sketches per task and no shuffle of subjects or
-    objects; ``rsd`` is the sketch's relative standard deviation.
+    ``rsd`` is the sketch's relative standard deviation.
     """
-    dq = unique_quads(quads)
-    return dq.groupBy("g").agg(
+    return quads_by_graph(quads).groupBy("g").agg(
         F.count(F.lit(1)).alias("triples"),
         F.approx_count_distinct("s", rsd).cast("double").alias("subjects_est"),
         F.approx_count_distinct(F.concat_ws("\u0000", *OBJECT_TERM), rsd).cast("double").alias("objects_est"),
