@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframe.operators.profile import class_relation_counts, resource_edges
-from quadframe.operators.quads import type_rows, unique_quads
+from quadframe.operators.quads import type_rows, unique_quads, written_quads
 from quadframe.parts import read_parts, replace_parts
 from quadframe.session import checked_broadcast, materialize
 from quadframe.vocab import QUAD_KEY
@@ -29,7 +29,7 @@ def stored_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def store_counts(quads: DataFrame, table: str) -> DataFrame:
     """Count the relations of all graphs of ``quads`` into ``table``; returns the distinct quads, written once."""
-    dq = materialize(unique_quads(quads))
+    dq = written_quads(unique_quads(quads))
     replace_parts(class_relation_counts(dq, dq), dq.select("g").distinct(), table, "g")
     return dq
 
@@ -65,7 +65,7 @@ def update_counts(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
     the old label and counted under the new one.
     """
     spark = after.sparkSession
-    before, after = unique_quads(before), materialize(unique_quads(after))
+    before, after = unique_quads(before), written_quads(unique_quads(after))
     graphs = checked_broadcast(materialize(changed_graphs(before, after)))
     before, after = (dq.join(graphs, "g", "left_semi") for dq in (before, after))
     edges = affected_edges(before, after)
